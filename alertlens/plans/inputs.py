@@ -92,3 +92,7 @@ def domain_table(spark: SparkSession, data_dir: str, with_blocklist: bool = True
         domain_parts(spark, data_dir),
         enrichment_status(spark, data_dir),
     )
+
+
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enr.clean_domains(domain_table(spark, data_dir), enrichment_status(spark, data_dir))

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from alertlens.operators import domains as dom
 from alertlens.operators import enrichment as enr
 from alertlens.operators import evidence as ev
+from alertlens.operators import reports as rp
+from alertlens.operators.domain_table import TICKET_LIST
 from alertlens.plans import inputs
-from alertlens.session import shared_dir
+from alertlens.session import scratch_path, shared_dir
 from alertlens.sources import alerts as al
 from alertlens.sources import blocklist as bl
 from alertlens.sources import incidents as inc
+from alertlens.sources import incremental as incr
 from alertlens.sources import reputation as rep
 from alertlens.sources.raw import read_table
-from alertlens.sources.store import VersionedTable
+from alertlens.sources.store import VersionedTable, upsert_merge
 
 # ---------------------------------------------------------------- alerts
 
@@ -151,7 +154,7 @@ def plan_enrichment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enr.clean_domains(inputs.domain_table(spark, data_dir), inputs.enrichment_status(spark, data_dir))
+    return inputs.clean(spark, data_dir)
 
 
 def vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +202,90 @@ def top_file_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.top_siblings(ev.sibling_evidence(inputs.items(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- monitoring and incremental loads
+
+
+def validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = (
+        rp.validity_counts("domains", inputs.clean(spark, data_dir), "clean")
+        .unionByName(rp.validity_counts("alerts", al.valid_alerts(inputs.alerts(spark, data_dir)), "valid"))
+        .unionByName(rp.validity_counts("tickets", inc.valid_tickets(inputs.tickets(spark, data_dir)), "valid"))
+    )
+    return rp.validity_report(counts)
+
+
+def staleness_report(spark: SparkSession, data_dir: str, as_of: str = "2024-07-31 00:00:00") -> DataFrame:
+    return rp.staleness("alerts", inputs.alerts(spark, data_dir), as_of).unionByName(
+        rp.staleness("tickets", inputs.tickets(spark, data_dir), as_of)
+    )
+
+
+def load_audit(spark: SparkSession, data_dir: str, previous_load: str = "2024-06-01 00:00:00") -> DataFrame:
+    """Audit the load of export rows indexed since ``previous_load`` against the state before it."""
+    raw_all = read_table(spark, data_dir, "alert_exports")
+    raw_before = raw_all.where(F.col("_time") < F.to_timestamp(F.lit(previous_load)))
+
+    def counts(raw):
+        return {
+            "alerts": rp.count_rows(inputs.alerts(spark, data_dir, raw=raw)),
+            "domains": rp.count_rows(dom.domain_names(inputs.domain_alerts(spark, data_dir, raw=raw))),
+            "ticketed": rp.count_rows(inputs.labelled(spark, data_dir, raw=raw).where(F.col("ticket_label") == 1)),
+        }
+
+    names = dom.domain_names(inputs.domain_alerts(spark, data_dir, raw=raw_all))
+    kept = rp.ticket_join_keeps_rows(names, dom.domain_ticket_lists(inputs.domain_tickets(spark, data_dir, raw=raw_all)))
+    return rp.load_audit(counts(raw_before), counts(raw_all), kept)
+
+
+def pending_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.pending_backfill(inputs.alerts(spark, data_dir), inputs.domain_table(spark, data_dir))
+
+
+def soc_alert_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.soc_alert_overview(
+        read_table(spark, data_dir, "socs"),
+        al.only_valid_alerts(inputs.alerts(spark, data_dir)),
+        inputs.domain_alerts(spark, data_dir),
+        inputs.labelled(spark, data_dir),
+    )
+
+
+def incremental_incidents(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-05 00:00:00") -> DataFrame:
+    """Incidents a fetch made at or after ``cutoff`` adds to the store built from earlier fetches."""
+    pages = read_table(spark, data_dir, "incident_pages")
+    mark = F.to_timestamp(F.lit(cutoff))
+    stored = inc.load_incidents(pages.where(F.col("fetched_at") < mark))
+    incoming = inc.load_incidents(pages.where(F.col("fetched_at") >= mark))
+    return inc.incremental_incidents(stored, incoming).select("number", "created_at", "severity")
+
+
+def incremental_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export month by month into a new store under the shared folder."""
+    store = scratch_path(spark, "alert-store")
+    loaded = incr.incremental_alert_load(spark, read_table(spark, data_dir, "alert_exports"), store)
+    return loaded.select("sha", "date", "dst", "hosts_array", "indexed_at", "slice_month")
+
+
+def upsert_domain_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the blocklist's (name, ioc_first_date) batch into the domain table built without it."""
+    target = inputs.domain_table(spark, data_dir, with_blocklist=False)
+    incoming = inputs.blocklist_names(spark, data_dir)
+    merged = upsert_merge(
+        target,
+        incoming,
+        ["name"],
+        defaults={
+            "alerts": F.array(bl.placeholder_alert(F.col("_new_ioc_first_date"))),
+            "tickets": F.array().cast(TICKET_LIST),
+        },
+    )
+    written = VersionedTable(spark, scratch_path(spark, "domains-merge")).write(merged)
+    return written.select(
+        "name",
+        "ioc_first_date",
+        F.size("alerts").cast("int").alias("n_alerts"),
+        F.size("tickets").cast("int").alias("n_ticket_entries"),
+        "tld",
+    )
