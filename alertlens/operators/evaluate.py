@@ -16,17 +16,20 @@ from alertlens.operators.ranking import running_sums, with_previous
 VERDICT_MARGIN = 0.2
 
 
-def pr_curve(scored: DataFrame) -> DataFrame:
-    """Precision, recall and F1 at each distinct score ``t`` (positive when score >= t)."""
-    per_score = scored.groupBy(F.col("score").alias("threshold")).agg(
+def pr_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Precision, recall and F1 at each distinct score ``t`` (positive when score >= t), per key."""
+    keys = keys or []
+    per_score = scored.groupBy(*keys, F.col("score").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
     )
-    cum = running_sums(per_score, [F.col("threshold").desc()], ["pos", "neg"])
-    total = scored.agg(F.count_if(F.col("label") == 1).alias("_all_pos"))
+    cum = running_sums(per_score, [F.col("threshold").desc()], ["pos", "neg"], keys=keys)
+    total = scored.groupBy(*keys).agg(F.count_if(F.col("label") == 1).alias("_all_pos"))
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     precision = tp / (tp + fp)
     recall = F.when(F.col("_all_pos") > 0, tp / F.col("_all_pos"))
-    out = cum.crossJoin(F.broadcast(total)).select(
+    joined = cum.join(total, keys) if keys else cum.crossJoin(F.broadcast(total))
+    out = joined.select(
+        *keys,
         F.col("threshold").cast("double"),
         tp.cast("bigint").alias("tp"),
         fp.cast("bigint").alias("fp"),
@@ -58,26 +61,29 @@ def confusion_matrix(scored: DataFrame, t: float = 0.5) -> DataFrame:
     )
 
 
-def pr_auc(curve: DataFrame) -> DataFrame:
-    """Trapezoid area under the PR curve.
+def pr_auc(curve: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Trapezoid area under the PR curve, per key.
 
     Points are the curve rows at or above the highest threshold reaching
     recall 1, plus the end point (recall 0, precision 1), ordered by recall
     (equivalently by descending threshold, the end point first).
     """
-    cut = curve.where(F.col("recall") == 1).agg(F.max("threshold").alias("_cut"))
-    pts = curve.crossJoin(F.broadcast(cut)).where(
-        F.col("_cut").isNull() | (F.col("threshold") >= F.col("_cut"))
-    ).select("threshold", "recall", "precision")
-    end = curve.sparkSession.range(1).select(
-        F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision")
+    keys = keys or []
+    cut = curve.groupBy(*keys).agg(
+        F.max(F.when(F.col("recall") == 1, F.col("threshold"))).alias("_cut"),
+        F.max(F.col("recall").isNotNull()).alias("_has"),
     )
+    joined = curve.join(cut, keys) if keys else curve.crossJoin(F.broadcast(cut))
+    pts = joined.where(F.col("_cut").isNull() | (F.col("threshold") >= F.col("_cut"))).select(
+        *keys, "threshold", "recall", "precision"
+    )
+    end = cut.select(*keys, F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
     allp = pts.unionByName(end).where(F.col("recall").isNotNull())
-    prev = with_previous(allp, [F.col("threshold").desc()], -F.col("threshold"), ["recall", "precision"])
+    prev = with_previous(allp, [F.col("threshold").desc()], -F.col("threshold"), ["recall", "precision"], keys=keys)
     area = (F.col("recall") - F.col("prev_recall")) * (F.col("precision") + F.col("prev_precision")) / 2
-    has_pos = curve.agg(F.max(F.col("recall").isNotNull()).alias("_has"))
-    total = prev.agg(F.sum(area).alias("pr_auc"))
-    return total.crossJoin(has_pos).select(F.when(F.col("_has"), F.col("pr_auc")).alias("pr_auc"))
+    total = prev.groupBy(*keys).agg(F.sum(area).alias("_area"))
+    out = cut.join(total, keys, "left") if keys else cut.crossJoin(total)
+    return out.select(*keys, F.when(F.col("_has"), F.coalesce(F.col("_area"), F.lit(0.0))).alias("pr_auc"))
 
 
 def outcome_buckets(scored: DataFrame, t_col: F.Column) -> DataFrame:

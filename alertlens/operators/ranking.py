@@ -46,54 +46,60 @@ def top_k_within(df: DataFrame, key: str, order: list, k: int, out: str = "rank"
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
 
 
-def _range_slices(df: DataFrame, order: list) -> DataFrame:
-    """Range-partition on ``order`` and tag each row with its partition number.
+def _range_slices(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Range-partition on ``(keys, order)`` and tag each row with its partition number.
 
     Partition numbers follow the global order, so per-partition results plus
-    offsets from a table with one row per partition give global results
-    without funnelling all rows through one task.
+    offsets from a table with one row per (key, partition) give results over
+    each whole key without funnelling a key's rows through one task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
 
 
-def running_sums(df: DataFrame, order: list, cols: list[str], prefix: str = "cum_") -> DataFrame:
-    """Inclusive running sums of ``cols`` over the whole table in ``order``.
+def running_sums(df: DataFrame, order: list, cols: list[str], keys: list[str] | None = None, prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``cols`` in ``order``, over the whole table or within each key.
 
-    The per-partition offset table has at most one row per shuffle
-    partition, so broadcasting it is bounded by the partition count.
+    The offset table has one row per (key, partition).
     """
-    r = _range_slices(df, order)
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = keys or []
+    r = _range_slices(df, keys, order)
+    w = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = r.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in cols])
-    totals = r.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = r.groupBy(*keys, "_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols]
+        *keys, "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols]
     )
-    out = local.join(F.broadcast(offsets), "_pid")
+    out = local.join(offsets if keys else F.broadcast(offsets), [*keys, "_pid"])
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_loc_{c}") + F.col(f"_off_{c}"))
     return out.drop("_pid", *[f"_loc_{c}" for c in cols], *[f"_off_{c}" for c in cols])
 
 
-def with_previous(df: DataFrame, order: list, last_key: F.Column, cols: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add the values of ``cols`` from the preceding row in the global ``order``.
+def with_previous(
+    df: DataFrame, order: list, last_key: F.Column, cols: list[str], keys: list[str] | None = None, prefix: str = "prev_"
+) -> DataFrame:
+    """Add the values of ``cols`` from the preceding row in ``order`` (within each key).
 
     ``last_key`` must sort the rows of a partition so that its greatest value
     is the partition's last row in ``order``. The first row of a partition
-    takes the last row of the nearest earlier non-empty partition, from a
-    table with one row per partition (broadcast, bounded by the partition count).
+    takes the last row of the nearest earlier non-empty partition of its key,
+    from a table with one row per (key, partition).
     """
-    r = _range_slices(df, order)
-    w = Window.partitionBy("_pid").orderBy(*order)
+    keys = keys or []
+    r = _range_slices(df, keys, order)
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = r.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols], F.row_number().over(w).alias("_rn"))
-    lasts = r.groupBy("_pid").agg(F.max_by(F.struct(*cols), last_key).alias("_last"))
+    lasts = r.groupBy(*keys, "_pid").agg(F.max_by(F.struct(*cols), last_key).alias("_last"))
     carry = lasts.select(
+        *keys,
         "_pid",
-        F.last("_last", ignorenulls=True).over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.last("_last", ignorenulls=True)
+        .over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
     )
-    out = local.join(F.broadcast(carry), "_pid", "left")
+    out = local.join(carry if keys else F.broadcast(carry), [*keys, "_pid"], "left")
     for c in cols:
         out = out.withColumn(
             f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))

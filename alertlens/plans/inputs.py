@@ -18,12 +18,37 @@ from alertlens.sources import reputation as rep
 from alertlens.sources import alerts as al
 from alertlens.sources import incidents as inc
 from alertlens.sources.raw import read_table
+from alertlens.session import shared_dir
+
+_STAGES: dict[tuple, str] = {}
+
+
+def staged(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
+    """Build a shared intermediate once per session and data folder, write it under
+    the shared folder, and read it back.
+
+    Writing cuts the lineage (an executor lost later recomputes from the
+    written table, not from the raw exports) and lets every job that needs
+    the intermediate scan it instead of re-deriving it.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), label)
+    path = _STAGES.get(key)
+    if path is None:
+        path = f"{shared_dir(spark)}/stages/{abs(hash(key[:2])):x}/{label}"
+        build().write.mode("overwrite").parquet(path)
+        _STAGES[key] = path
+    return spark.read.parquet(path)
 
 
 def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """Stored alerts: one per sha."""
-    raw = raw if raw is not None else read_table(spark, data_dir, "alert_exports")
-    return al.stored_alerts(al.parse_alert_exports(raw), keep_raw=keep_raw)
+    if raw is not None or keep_raw:
+        raw = raw if raw is not None else read_table(spark, data_dir, "alert_exports")
+        return al.stored_alerts(al.parse_alert_exports(raw), keep_raw=keep_raw)
+    return staged(
+        spark, data_dir, "alerts",
+        lambda: al.stored_alerts(al.parse_alert_exports(read_table(spark, data_dir, "alert_exports"))),
+    )
 
 
 def incidents(spark: SparkSession, data_dir: str, keep_related: bool = True, pages: DataFrame | None = None) -> DataFrame:
@@ -36,7 +61,9 @@ def tickets(spark: SparkSession, data_dir: str, pages: DataFrame | None = None)
 
 
 def domain_alerts(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    return dom.domain_alerts(al.only_valid_alerts(alerts(spark, data_dir, raw=raw)))
+    if raw is not None:
+        return dom.domain_alerts(al.only_valid_alerts(alerts(spark, data_dir, raw=raw)))
+    return staged(spark, data_dir, "domain_alerts", lambda: dom.domain_alerts(al.only_valid_alerts(alerts(spark, data_dir))))
 
 
 def ticket_hosts(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
@@ -44,11 +71,21 @@ def ticket_hosts(spark: SparkSession, data_dir: str, raw: DataFrame | None = Non
 
 
 def domain_tickets(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    return dom.domain_tickets(ticket_hosts(spark, data_dir, raw=raw), domain_alerts(spark, data_dir, raw=raw))
+    if raw is not None:
+        return dom.domain_tickets(ticket_hosts(spark, data_dir, raw=raw), domain_alerts(spark, data_dir, raw=raw))
+    return staged(
+        spark, data_dir, "domain_tickets",
+        lambda: dom.domain_tickets(ticket_hosts(spark, data_dir), domain_alerts(spark, data_dir)),
+    )
 
 
 def labelled(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    return dom.labelled_domains(domain_alerts(spark, data_dir, raw=raw), domain_tickets(spark, data_dir, raw=raw))
+    if raw is not None:
+        return dom.labelled_domains(domain_alerts(spark, data_dir, raw=raw), domain_tickets(spark, data_dir, raw=raw))
+    return staged(
+        spark, data_dir, "labelled",
+        lambda: dom.labelled_domains(domain_alerts(spark, data_dir), domain_tickets(spark, data_dir)),
+    )
 
 
 # ---------------------------------------------------------------- reputation and the domain table
@@ -56,19 +93,22 @@ def labelled(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -
 
 def replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reply per (name, endpoint), parsed."""
-    return rep.latest_replies(read_table(spark, data_dir, "reputation_responses"))
+    return staged(spark, data_dir, "replies", lambda: rep.latest_replies(read_table(spark, data_dir, "reputation_responses")))
 
 
 def enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.classify_enrichment(replies(spark, data_dir))
+    return staged(spark, data_dir, "status", lambda: rep.classify_enrichment(replies(spark, data_dir)))
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.relation_items(replies(spark, data_dir))
+    return staged(spark, data_dir, "items", lambda: rep.relation_items(replies(spark, data_dir)))
 
 
 def point_in_time(spark: SparkSession, data_dir: str, on_missing: str = "keep_list") -> DataFrame:
-    return enr.point_in_time_items(items(spark, data_dir), labelled(spark, data_dir), on_missing=on_missing)
+    return staged(
+        spark, data_dir, f"pit_{on_missing}",
+        lambda: enr.point_in_time_items(items(spark, data_dir), labelled(spark, data_dir), on_missing=on_missing),
+    )
 
 
 def host_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +116,11 @@ def host_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_parts(spark: SparkSession, data_dir: str, include_private: bool = False) -> DataFrame:
-    valid = host_classes(spark, data_dir).where(F.col("host_class") == "valid")
-    return hosts.split_domain_parts(valid, read_table(spark, data_dir, "suffix_rules"), include_private)
+    def build():
+        valid = host_classes(spark, data_dir).where(F.col("host_class") == "valid")
+        return hosts.split_domain_parts(valid, read_table(spark, data_dir, "suffix_rules"), include_private)
+
+    return staged(spark, data_dir, f"parts_{include_private}", build)
 
 
 def blocklist_names(spark: SparkSession, data_dir: str) -> DataFrame:
