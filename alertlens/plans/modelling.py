@@ -253,3 +253,72 @@ def contribution_path(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = contribution_by_category(spark, data_dir)
     w = Window.partitionBy("name").orderBy(F.abs("contribution"), "category").rowsBetween(Window.unboundedPreceding, 0)
     return cats.select("name", "category", "contribution", F.sum("contribution").over(w).alias("running"))
+
+
+# ---------------------------------------------------------------- projections and wide frames
+
+# The domain-level reply attributes that feed the model, with their types.
+DOMAIN_ATTRIBUTE_SCHEMA = (
+    "struct<creation_date: bigint, last_dns_records_date: bigint, last_https_certificate_date: bigint, "
+    "last_modification_date: bigint, last_update_date: bigint, "
+    "last_analysis_stats: struct<harmless: bigint, malicious: bigint, suspicious: bigint, undetected: bigint, timeout: bigint>, "
+    "popularity_ranks: map<string, variant>, categories: map<string, string>, registrar: string, reputation: bigint>"
+)
+
+
+def project_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean domains with their top-level fields, domain attributes and point-in-time item attributes.
+
+    Item attributes stay in the long form (one row per item) as a variant,
+    keyed by relation and slot.
+    """
+    clean = inputs.clean(spark, data_dir).where("clean").select("name")
+    table = inputs.domain_table(spark, data_dir).join(clean, "name", "left_semi")
+    attrs = enr.domain_reply_attributes(inputs.replies(spark, data_dir)).select(
+        "name", F.try_variant_get(F.col("attributes"), "$", DOMAIN_ATTRIBUTE_SCHEMA).alias("domain_attributes")
+    )
+    pit = inputs.point_in_time(spark, data_dir).groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct("relation", "slot", "clock", F.to_json("attributes").alias("attributes")))).alias("items")
+    )
+    return table.join(attrs, "name", "left").join(pit, "name", "left")
+
+
+def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from alertlens.operators.frames import flatten_records as flat
+
+    return flat(project_model_inputs(spark, data_dir).drop("items").withColumnRenamed("domain_attributes", "vt"))
+
+
+def coerce_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from alertlens.operators.frames import coerce_time_columns as coerce
+
+    return coerce(flatten_records(spark, data_dir))
+
+
+def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide one-hot indicators per domain, with column names made safe."""
+    from alertlens.operators.frames import sanitize_column_names as sanitize
+
+    tokens = feature_inputs(spark, data_dir).tokens
+    names = sorted(r["token"] for r in tokens.select("token").distinct().collect())
+    wide = tokens.groupBy("name").pivot("token", names).agg(F.lit(1)).na.fill(0)
+    return sanitize(wide)
+
+
+def align_to_training_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 'ok' domain's scaled feature values as a wide frame with exactly the trained columns."""
+    from pyspark.sql import types as T
+
+    from alertlens.operators.frames import align_to_training_schema as align
+
+    path = train_model(spark, data_dir)
+    state = mdl.load_state(spark, f"{path}/state")
+    order = mdl.feature_names(state)
+    fin = feature_inputs(spark, data_dir)
+    values = mdl.numeric_values(fin, state["kept"])
+    scaled = fe.apply_minmax(values, state["bounds"], ["fname"]).select("name", "fname", F.col("scaled").alias("value"))
+    allv = scaled.unionByName(mdl.svd_values(fin.tokens, state["loadings"]))
+    present = sorted(r["fname"] for r in allv.select("fname").distinct().collect())
+    wide = allv.groupBy("name").pivot("fname", present).agg(F.first("value"))
+    schema = T.StructType([T.StructField("name", T.StringType())] + [T.StructField(n, T.DoubleType()) for n in order])
+    return align(wide, schema)
