@@ -18,7 +18,7 @@ from alertlens.sources import reputation as rep
 from alertlens.sources import alerts as al
 from alertlens.sources import incidents as inc
 from alertlens.sources.raw import read_table
-from alertlens.session import shared_dir
+from alertlens.session import scratch_path
 
 _STAGES: dict[tuple, str] = {}
 
@@ -34,7 +34,7 @@ def staged(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), label)
     path = _STAGES.get(key)
     if path is None:
-        path = f"{shared_dir(spark)}/stages/{abs(hash(key[:2])):x}/{label}"
+        path = scratch_path(spark, f"stage-{label}")
         build().write.mode("overwrite").parquet(path)
         _STAGES[key] = path
     return spark.read.parquet(path)

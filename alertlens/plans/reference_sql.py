@@ -164,7 +164,40 @@ FROM firsts f LEFT JOIN tfirst t ON t.name = f.name
 
 DOMAIN_TICKETS_SQL = "WITH " + _LABELLED_CTE + "SELECT name, id, sha, date, severity FROM domain_tickets"
 
+TICKETS_TO_ALERTS_SQL = "WITH " + _LABELLED_CTE + "SELECT id, sha, host, date, severity FROM ticket_hosts"
+
+DERIVE_TICKETS_SQL = "WITH " + _LABELLED_CTE + "SELECT id, date, severity, shas FROM tickets"
+
+VALID_TICKETS_SQL = "WITH " + _LABELLED_CTE + r"""
+SELECT id, (date IS NOT NULL AND shas IS NOT NULL AND id IS NOT NULL AND severity IS NOT NULL) AS valid FROM tickets
+"""
+
+DISTINCT_TICKETS_SQL = "WITH " + _LABELLED_CTE + r""",
+per AS (SELECT DISTINCT name, id, date, severity FROM domain_tickets)
+SELECT name, id, date, severity, (count(*) OVER (PARTITION BY name))::BIGINT AS n_tickets FROM per
+"""
+
+SOC_ALERT_OVERVIEW_SQL = "WITH " + _LABELLED_CTE + r""",
+labels AS (SELECT DISTINCT name FROM domain_tickets),
+pairs AS (
+  SELECT DISTINCT soc, customer FROM (SELECT soc, unnest(customers) AS customer FROM socs WHERE soc IS NOT NULL)
+  WHERE customer IS NOT NULL
+),
+valid AS (SELECT * FROM alerts WHERE timestamp_type IN ('string', 'double') AND name IS NOT NULL AND date IS NOT NULL)
+SELECT p.soc, p.customer,
+       (SELECT count(*) FROM valid v WHERE v.customer = p.customer)::BIGINT AS n_alerts,
+       (SELECT count(DISTINCT d.name) FROM domain_alerts d WHERE d.customer = p.customer)::BIGINT AS n_domains,
+       (SELECT count(DISTINCT d.name) FROM domain_alerts d WHERE d.customer = p.customer
+          AND d.name IN (SELECT name FROM labels))::BIGINT AS n_ticketed
+FROM pairs p
+"""
+
 ORACLE_SQL = {
+    "tickets_to_alerts": TICKETS_TO_ALERTS_SQL,
+    "derive_tickets": DERIVE_TICKETS_SQL,
+    "valid_tickets": VALID_TICKETS_SQL,
+    "distinct_tickets": DISTINCT_TICKETS_SQL,
+    "soc_alert_overview": SOC_ALERT_OVERVIEW_SQL,
     "labelled_domains": LABELLED_DOMAINS_SQL,
     "build_domain_tickets": DOMAIN_TICKETS_SQL,
     "load_alert_exports": STORED_ALERTS_SQL,
