@@ -326,7 +326,9 @@ def explain(featured: DataFrame, trees: list[dict], weights: list[float], names:
     ship_package(featured.sparkSession)
     sc = featured.sparkSession.sparkContext
     b_trees = sc.broadcast((trees, [2.0 * w for w in weights], names))
-    arr = featured.select("name", vector_to_array("features").alias("x"))
+    # Spread rows over all task slots: the per-row work is CPU-bound Python.
+    parts = max(int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions")), sc.defaultParallelism)
+    arr = featured.select("name", vector_to_array("features").alias("x")).repartition(parts, "name")
 
     def run(batches):
         tr, scales, fnames = b_trees.value
@@ -376,7 +378,8 @@ def round_scores(featured: DataFrame, trees: list[dict], weights: list[float]) -
     ship_package(featured.sparkSession)
     sc = featured.sparkSession.sparkContext
     b = sc.broadcast((trees, weights))
-    arr = featured.select("name", "split", "label", vector_to_array("features").alias("x"))
+    parts = max(int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions")), sc.defaultParallelism)
+    arr = featured.select("name", "split", "label", vector_to_array("features").alias("x")).repartition(parts, "name")
 
     def run(batches):
         tr, ws = b.value
