@@ -135,8 +135,9 @@ def month_end_slices(spark, start: str, end: str) -> DataFrame:
 def alert_month_slices(alerts: DataFrame, start: str, end: str) -> DataFrame:
     """Count stored alerts per month-end slice of ``[start, end)``.
 
-    Alerts are bucketed by a range join against the slice table, which is
-    tiny (one row per month), so it is broadcast.
+    Alerts are bucketed by a range condition against the slice table, which
+    has one row per month of the requested range, so it is broadcast; counts
+    are then aggregated per slice, and empty slices are kept.
     """
     spark = alerts.sparkSession
     slices = month_end_slices(spark, start, end)
@@ -145,8 +146,6 @@ def alert_month_slices(alerts: DataFrame, start: str, end: str) -> DataFrame:
         & (F.col("date") >= F.to_timestamp(F.lit(start)))
         & (F.col("date") < F.to_timestamp(F.lit(end)))
     ).select("date")
-    # The month of the slice end a date falls before is found by an equi key:
-    # the slice containing d starts at the greatest boundary <= d.
     joined = dated.join(
         F.broadcast(slices),
         (dated["date"] >= slices["slice_start"]) & (dated["date"] < slices["slice_end"]),
