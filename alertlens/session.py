@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: times are UTC, and reply
 # bodies with a repeated key still parse (the later key wins, as in most
@@ -71,24 +73,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back.
+
+    This cuts the lineage: when an executor is lost, later stages read the
+    written files again instead of recomputing everything before them. The
+    folder is new, and Hadoop deletes it when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Jobs that run Python on executors (Arrow-batched ``mapInPandas``) call
-    this; when the package is installed on the executors already, the
-    shipped copy is simply unused.
+    Jobs that run Python on executors call this. Spark copies the archive to
+    each executor; where the package is installed already, the copy is unused.
     """
-    import os
-    import shutil
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    spark.sparkContext.addPyFile(archive)
+    base = os.path.join(tempfile.mkdtemp(prefix="alertlens-ship-"), "alertlens")
+    root, name = os.path.split(package_dir)
+    spark.sparkContext.addPyFile(shutil.make_archive(base, "zip", root_dir=root, base_dir=name))
     _SHIPPED.add(app)
