@@ -6,6 +6,7 @@ no Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,13 @@ class Words(NamedTuple):
     first: np.ndarray  #: index of each text's first word, with the total at the end
 
 
+class Breaks(NamedTuple):
+    """Between which neighbouring bytes a word ends: by kinds of bytes, below 16."""
+
+    kinds: np.ndarray  #: the kind of each byte
+    between: np.ndarray  #: for 16 * kind + next kind
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offset of each text in them; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -47,13 +55,27 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Find the words: runs of bytes that aren't separators, each within one text."""
+def byte_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[slice]:
+    """Cut a column of texts into slices of at most so many bytes, or one text."""
+    _, offsets = text_bytes(texts)
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most_bytes, side="right")) - 1)
+        yield slice(i, j)
+        i = j
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE, breaks: Breaks | None = None) -> Words:
+    """Find the words: runs of bytes that aren't separators, each within one text and without a break."""
     data, offsets = text_bytes(texts)
     inside = ~separators[data]
     begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops[:-1] &= ~inside[1:]
+    apart = ~(inside[:-1] & inside[1:])
+    if breaks is not None:
+        kinds = breaks.kinds[data]
+        apart |= breaks.between[kinds[:-1] * np.uint8(16) + kinds[1:]]
+    begins[1:] &= apart
+    stops[:-1] &= apart
     edges = offsets[:-1][offsets[1:] > offsets[:-1]]
     begins[edges] = inside[edges]
     stops[edges[1:] - 1] = inside[edges[1:] - 1]
