@@ -73,9 +73,9 @@ def exact_duplicates(
         texts.mapInArrow(_combined, "key long, text string, keep_id long, group_size long")
         .withColumn("slot", _leading(bits))
         .join(F.broadcast(slots), "slot")
-        .repartitionById(int(directory[-1]) + 1, F.col("bucket"))
+        .repartitionById(int(directory[-1]) + 1, F.col("bucket").cast("int"))
         .sortWithinPartitions("key")
-        .select("bucket", "key", "text", "keep_id", "group_size")
+        .select(F.col("bucket").cast("int").alias("bucket"), "key", "text", "keep_id", "group_size")
         .mapInArrow(_owned, "bucket int, key long, position int, text_sha256 string, keep_id long, group_size long"),
         "text-index",
     )
