@@ -75,7 +75,9 @@ def near_duplicates(
         "copies",
     )
     tasks = materialize(_comparisons(classes), "comparisons")
-    sets = tasks.select("doc_id").distinct().join(texts, "doc_id").mapInArrow(
+    # The ids grow with the corpus: never broadcast them, however few they are now.
+    met = tasks.select("doc_id").distinct().hint("merge")
+    sets = met.join(texts, "doc_id").mapInArrow(
         lambda batches: (_ngram_sets(b, n) for b in batches), "doc_id long, ngrams binary"
     ).groupBy("doc_id").agg(F.first("ngrams").alias("ngrams"))
     found = materialize(
