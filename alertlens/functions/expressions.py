@@ -46,6 +46,8 @@ def json_type(v: Column) -> Column:
     """JSON type of a variant value: string, double, integer, null, missing, or another type name.
 
     A number with a fraction or exponent is a double; a whole number is an integer.
+    Whole numbers of up to 18 digits parse as integers, so a decimal of that size
+    without decimal places was written with a fraction of zero, like ``12.0``.
     """
     s = F.schema_of_variant(v)
     return (
@@ -53,7 +55,7 @@ def json_type(v: Column) -> Column:
         .when(s == "STRING", F.lit("string"))
         .when(s == "VOID", F.lit("null"))
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
+        .when(s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("integer"))
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s.startswith("OBJECT"), F.lit("object"))

@@ -5,7 +5,7 @@ A missing attribute gives NULL in its column; the row always stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.functions.expressions import floor_day
@@ -100,8 +100,8 @@ def resolution_history(items: DataFrame) -> DataFrame:
         attr("ip_address").alias("ip_address"),
         attr("resolver").alias("resolver"),
     )
-    ranked = top_k_within(res, "name", [F.col("date").desc_nulls_last(), F.col("slot")], k=1 << 30, out="position")
-    return ranked.select("name", F.col("position").cast("int"), "slot", "date", "host_name", "ip_address", "resolver")
+    newest = Window.partitionBy("name").orderBy(F.col("date").desc_nulls_last(), "slot")
+    return res.withColumn("position", F.row_number().over(newest)).select("name", F.col("position").cast("int"), "slot", "date", "host_name", "ip_address", "resolver")
 
 
 def _melt_votes(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.functions.expressions import host_class
-from alertlens.operators.sizing import broadcast_if_small
 
 
 def screen_hosts(names: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def _rule_table(rules: DataFrame, include_private: bool) -> DataFrame:
     rule = F.lower(F.col("rule"))
     is_exc = rule.startswith("!")
     return r.select(
-        F.when(is_exc, F.substring(rule, 2, 1 << 20)).otherwise(rule).alias("key"),
+        F.when(is_exc, F.ltrim(rule, F.lit("!"))).otherwise(rule).alias("key"),
         is_exc.alias("is_exception"),
     ).distinct()
 
@@ -36,8 +35,6 @@ def split_domain_parts(names: DataFrame, rules: DataFrame, include_private: bool
     Every name expands to its label suffixes (one row per label), each with a
     plain key and a wildcard key; an equi join against the rule table finds
     the matching rules and one aggregate per name picks the prevailing one.
-    The rule table is a fixed reference list, broadcast only under a checked
-    row count.
     """
     labels = F.split(F.lower(F.col("name")), r"\.", -1)
     base = names.select("name").distinct().select("name", labels.alias("_labels"), F.size(labels).alias("_n"))
@@ -52,8 +49,7 @@ def split_domain_parts(names: DataFrame, rules: DataFrame, include_private: bool
     keyed = cands.select(
         "name", "_len", F.explode(F.array(plain, wild)).alias("key")
     ).where(F.col("key").isNotNull())
-    table = broadcast_if_small(_rule_table(rules, include_private), max_rows=200_000)
-    hits = keyed.join(table, "key", "inner")
+    hits = keyed.join(_rule_table(rules, include_private), "key", "inner")
     best = hits.groupBy("name").agg(
         F.max(F.when(F.col("is_exception"), F.col("_len") - 1)).alias("_exc"),
         F.max(F.when(~F.col("is_exception"), F.col("_len"))).alias("_rule"),

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from alertlens.operators import features as fe
 from alertlens.operators.ranking import positions_within
-from alertlens.operators.sizing import broadcast_if_small
 from alertlens.session import ship_package
 
 MISSING = -1.0  # stands for a missing feature; below the scaled range [0, 1]
@@ -129,7 +128,7 @@ def fit_svd(tokens: DataFrame, groups: list[str], k: int = SVD_COMPONENTS) -> Da
 
 def svd_values(tokens: DataFrame, loadings: DataFrame) -> DataFrame:
     """(name, fname, value): each domain's tokens projected on the loadings."""
-    lo = broadcast_if_small(loadings, 2_000_000)
+    lo = loadings
     j = tokens.select("name", "token").distinct().join(lo, "token")
     return j.groupBy("name", "group", "component").agg(F.sum("weight").alias("value")).select(
         "name", F.format_string("svd_%s_%d", F.col("group"), F.col("component")).alias("fname"), "value"
@@ -169,7 +168,7 @@ def transform_features(state: dict[str, DataFrame], inputs: FeatureInputs, domai
     allv = scaled.unionByName(svd_values(inputs.tokens, state["loadings"]))
     order = state["order"]
     n_features = order.count()
-    indexed = allv.join(broadcast_if_small(order, 1_000_000), "fname").where(F.col("value").isNotNull())
+    indexed = allv.join(order, "fname").where(F.col("value").isNotNull())
     per_name = indexed.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("_m"))
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(max(n_features - 1, 0))),

@@ -5,34 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlens.session import materialize
+
 
 def positions_within(df: DataFrame, key: str, order: list[str], out: str = "position") -> DataFrame:
     """Number rows 1, 2, ... within each ``key`` in ``order`` (which must make rows unique).
 
     A plain ``row_number`` window sends every row of a key to one task, so a
-    host with a third of all alerts would be sorted by a single task. Here the
-    rows are range-partitioned on ``(key, *order)`` instead, which splits a hot
-    key over many partitions; each partition numbers its own slice, and a
-    small table of per-(key, partition) counts gives every slice its offset.
+    host with a third of all alerts would be sorted by a single task. Here each
+    slice of the global order numbers its own rows, and a small table of
+    per-(key, slice) counts gives every slice its offset.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order))
-    )
-    counts = local.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
+    sliced = _range_slices(df, [key], order)
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sliced.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(F.col(key).alias("_key"), F.col("_pid").alias("_slice"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(offsets, [key, "_pid"], "inner")
+        local.join(offsets, local[key].eqNullSafe(offsets["_key"]) & (local["_pid"] == offsets["_slice"]))
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
+        .drop("_pid", "_local", "_offset", "_key", "_slice")
     )
 
 
@@ -51,10 +43,12 @@ def _range_slices(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 
     Partition numbers follow the global order, so per-partition results plus
     offsets from a table with one row per (key, partition) give results over
-    each whole key without funnelling a key's rows through one task.
+    each whole key without funnelling a key's rows through one task. The tagged
+    rows are written: range boundaries come from samples, so a plan that
+    partitioned twice could place a row differently each time.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()), "slices")
 
 
 def running_sums(df: DataFrame, order: list, cols: list[str], keys: list[str] | None = None, prefix: str = "cum_") -> DataFrame:

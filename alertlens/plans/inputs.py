@@ -17,27 +17,29 @@ from alertlens.sources import blocklist as bl
 from alertlens.sources import reputation as rep
 from alertlens.sources import alerts as al
 from alertlens.sources import incidents as inc
-from alertlens.sources.raw import read_table
-from alertlens.session import scratch_path
+from alertlens.sources.raw import landed_version, read_table
+from alertlens.session import materialize
 
-_STAGES: dict[tuple, str] = {}
+_STAGES: dict[tuple, DataFrame] = {}
 
 
 def staged(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
-    """Build a shared intermediate once per session and data folder, write it under
-    the shared folder, and read it back.
+    """Build a shared intermediate once per session and state of the data folder,
+    write it under the shared folder, and read it back.
 
     Writing cuts the lineage (an executor lost later recomputes from the
     written table, not from the raw exports) and lets every job that needs
     the intermediate scan it instead of re-deriving it.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), label)
-    path = _STAGES.get(key)
-    if path is None:
-        path = scratch_path(spark, f"stage-{label}")
-        build().write.mode("overwrite").parquet(path)
-        _STAGES[key] = path
-    return spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), landed_version(spark, data_dir), label)
+    if key not in _STAGES:
+        _STAGES[key] = materialize(build(), f"stage-{label}")
+    return _STAGES[key]
+
+
+def forget_stages() -> None:
+    """Build all shared intermediates anew from now on."""
+    _STAGES.clear()
 
 
 def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False, raw: DataFrame | None = None) -> DataFrame:

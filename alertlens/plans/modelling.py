@@ -18,6 +18,7 @@ from alertlens.operators import evaluate as ev
 from alertlens.operators import features as fe
 from alertlens.operators import model as mdl
 from alertlens.plans import inputs
+from alertlens.sources.raw import landed_version
 from alertlens.session import scratch_path
 
 SEED = 42
@@ -120,7 +121,7 @@ def split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
 
 def train_model(spark: SparkSession, data_dir: str, seed: int = SEED, path: str | None = None) -> str:
     """Fit features on training domains, train, and save everything to a model folder."""
-    key = (spark.sparkContext.applicationId, data_dir, seed)
+    key = (spark.sparkContext.applicationId, data_dir, landed_version(spark, data_dir), seed)
     if path is None and key in _TRAINED:
         return _TRAINED[key]
     path = path or scratch_path(spark, "model")

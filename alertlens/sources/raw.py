@@ -25,6 +25,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, number of files and time of change of each landed table.
+
+    Whatever is kept for reuse is kept under this, so that results follow the
+    files: new, replaced or removed ones give another version.
+    """
+    found = []
+    for name in sorted(SCHEMAS):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            held = fs.getContentSummary(path)
+            found.append((name, held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     prepare(spark)
