@@ -1,0 +1,20 @@
+import corpus_pipeline
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    columns, kept = docs.columns, [{r.doc_id for r in docs.select("doc_id").collect()}]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small).cache()
+        assert docs.columns == columns
+        kept.append({r.doc_id for r in docs.select("doc_id").collect()})
+        assert kept[-1] and kept[-1] <= kept[-2]
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, small).collect()
+    assert {r.doc_id for r in rows} == kept[-1]
+
+
+def test_no_documents_give_no_sequences(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small)
+    assert docs.count() == 0
