@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from alertlens.session import materialize
 
-_SLICE_ROWS = 50_000
+_SLICE_ROWS = 5_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
