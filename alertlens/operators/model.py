@@ -9,6 +9,7 @@ ever reach the driver.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 import pandas as pd
@@ -242,71 +243,50 @@ def load_trees(spark: SparkSession, model_path: str) -> tuple[list[dict], list[f
     return trees, weights
 
 
-def _extend(path, zero, one, feat):
-    path = [list(p) for p in path]
-    depth = len(path)
-    path.append([feat, zero, one, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path, idx):
-    depth = len(path) - 1
-    feat, zero, one, _ = path[idx]
-    path = [list(p) for p in path]
-    nxt = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = path[i][3]
-            path[i][3] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - path[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            path[i][3] = path[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(idx, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return path[:depth]
-
-
-def _unwound_sum(path, idx):
-    depth = len(path) - 1
-    _, zero, one, _ = path[idx]
-    nxt = path[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = path[i][3] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += path[i][3] / (zero * (depth - i) / (depth + 1))
-    return total
-
-
-def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """Path-dependent Tree SHAP (Lundberg, Erion and Lee, 2018) for one row, added into ``phi``."""
-
-    def recurse(node, path, zero, one, feat):
-        path = _extend(path, zero, one, feat)
-        left, right = tree["left"][node], tree["right"][node]
-        if left < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * tree["value"][node] * scale
-            return
-        f = tree["feature"][node]
-        hot, cold = (left, right) if x[f] <= tree["threshold"][node] else (right, left)
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        cover = tree["cover"][node]
-        recurse(hot, path, iz * tree["cover"][hot] / cover, io, f)
-        recurse(cold, path, iz * tree["cover"][cold] / cover, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
+def leaf_games(tree: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """What each leaf gives to the features on its path, for every way a row can pass them.
+
+    A row passes a feature if its value lies in the leaf's range of it. For each
+    leaf this returns the features, the ends of their ranges (above the first, up
+    to the second), and a table with one row per combination of passed features
+    (bit i for feature i) and one column per feature: its Shapley value, where a
+    feature that isn't known is passed with the share of training rows that did.
+    """
+    out, todo = [], [(0, {})]
+    while todo:
+        node, path = todo.pop()
+        left, right, cover = tree["left"][node], tree["right"][node], tree["cover"]
+        if left >= 0:
+            feature, threshold = int(tree["feature"][node]), tree["threshold"][node]
+            low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+            todo.append((left, {**path, feature: (low, min(high, threshold), share * cover[left] / cover[node])}))
+            todo.append((right, {**path, feature: (max(low, threshold), high, share * cover[right] / cover[node])}))
+        elif path:
+            m = len(path)
+            low, high, share = np.array(list(path.values())).T
+            passed = (np.arange(1 << m)[:, None] >> np.arange(m)) & 1
+            orders = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
+            table = np.empty((1 << m, m))
+            for i in range(m):
+                # Coefficient k sums over all sets of k other features that are known.
+                known = np.zeros((1 << m, m))
+                known[:, 0] = 1
+                for j in range(m):
+                    if j != i:
+                        more = known * passed[:, j, None]
+                        known *= share[j]
+                        known[:, 1:] += more[:, :-1]
+                table[:, i] = (known @ orders) * (passed[:, i] - share[i]) * tree["value"][node]
+            out.append((np.array(list(path)), low, high, table))
+    return out
+
+
+def tree_shap(games: list, xs: np.ndarray, phi: np.ndarray, scale: float) -> None:
+    """Path-dependent Tree SHAP (Lundberg, Erion and Lee, 2018) for all rows together, added into ``phi``."""
+    for features, low, high, table in games:
+        values = xs[:, features]
+        passed = ((values > low) & (values <= high)) @ (1 << np.arange(len(features)))
+        phi[:, features] += scale * table[passed]
 
 
 def expected_value(tree: dict) -> float:
@@ -324,32 +304,30 @@ def explain(featured: DataFrame, trees: list[dict], weights: list[float], names:
     """
     ship_package(featured.sparkSession)
     sc = featured.sparkSession.sparkContext
-    b_trees = sc.broadcast((trees, [2.0 * w for w in weights], names))
-    # Spread rows over all task slots: the per-row work is CPU-bound Python.
+    base = sum(2.0 * w * expected_value(t) for t, w in zip(trees, weights))
+    shared = sc.broadcast(([leaf_games(t) for t in trees], [2.0 * w for w in weights], np.array([*names, "(base)"], dtype=object)))
+    # Spread rows over all task slots.
     parts = max(int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions")), sc.defaultParallelism)
     arr = featured.select("name", vector_to_array("features").alias("x")).repartition(parts, "name")
 
     def run(batches):
-        tr, scales, fnames = b_trees.value
-        base = sum(s * expected_value(t) for t, s in zip(tr, scales))
-        for pdf in batches:
-            out_names, out_feat, out_val, out_c = [], [], [], []
-            for name, x in zip(pdf["name"], pdf["x"]):
-                xv = np.asarray(x, dtype=float)
-                phi = np.zeros(len(fnames))
-                for t, s in zip(tr, scales):
-                    tree_shap(t, xv, phi, s)
-                nz = np.nonzero(phi)[0]
-                for i in nz:
-                    out_names.append(name)
-                    out_feat.append(fnames[i])
-                    out_val.append(float(xv[i]))
-                    out_c.append(float(phi[i]))
-                out_names.append(name)
-                out_feat.append("(base)")
-                out_val.append(None)
-                out_c.append(base)
-            yield pd.DataFrame({"name": out_names, "feature": out_feat, "value": out_val, "contribution": out_c})
+        games, scales, columns = shared.value
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                pdf = batch.iloc[at : at + 1000]
+                xs = np.vstack(pdf["x"].to_numpy()).astype(float)
+                phi = np.zeros((len(pdf), len(columns)))
+                for tree, scale in zip(games, scales):
+                    tree_shap(tree, xs, phi, scale)
+                phi[:, -1] = base
+                given = phi != 0
+                given[:, -1] = True
+                row, column = np.nonzero(given)
+                values = np.column_stack([xs, np.full(len(pdf), np.nan)])[row, column]
+                yield pd.DataFrame({
+                    "name": pdf["name"].to_numpy()[row], "feature": columns[column],
+                    "value": pd.Series(values).astype("Float64"), "contribution": phi[row, column],
+                })
 
     return arr.mapInPandas(run, "name string, feature string, value double, contribution double")
 

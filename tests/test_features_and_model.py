@@ -114,17 +114,17 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, tmp_path):
     path = str(tmp_path / "gbt")
     model.write().overwrite().save(path)
     trees, weights = mdl.load_trees(spark, path)
-    x = np.array([0.3, 0.7, 0.2])
-    phi = np.zeros(3)
+    xs = np.vstack([rnd.random((20, 3)), [[0.3, 0.7, 0.2]]])
+    phi = np.zeros(xs.shape)
     for t, w in zip(trees, weights):
-        part = np.zeros(3)
-        mdl.tree_shap(t, x, part, 1.0)
-        assert np.allclose(part, _brute_shapley(t, x, 3), atol=1e-9)
+        part = np.zeros(xs.shape)
+        mdl.tree_shap(mdl.leaf_games(t), xs, part, 1.0)
+        assert np.allclose(part, [_brute_shapley(t, x, 3) for x in xs], atol=1e-9)
         phi += 2 * w * part
     base = sum(2 * w * mdl.expected_value(t) for t, w in zip(trees, weights))
     reloaded = GBTClassificationModel.load(path)
-    raw = reloaded.predictRaw(Vectors.dense(x.tolist()))[1]
-    assert abs(base + phi.sum() - 2 * raw) < 1e-9
+    for x, given in zip(xs, phi):
+        assert abs(base + given.sum() - 2 * reloaded.predictRaw(Vectors.dense(x.tolist()))[1]) < 1e-9
 
 
 def test_stratified_split_counts(spark):
