@@ -38,7 +38,7 @@ def staged(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
 
 
 def forget_stages() -> None:
-    """Build all shared intermediates anew from now on."""
+    """Build the shared intermediates anew from now on."""
     _STAGES.clear()
 
 

@@ -9,6 +9,7 @@ from alertlens.operators import domains as dom
 from alertlens.operators import enrichment as enr
 from alertlens.operators import evidence as ev
 from alertlens.operators import reports as rp
+from alertlens.operators import signals
 from alertlens.operators.domain_table import TICKET_LIST
 from alertlens.plans import inputs
 from alertlens.session import scratch_path, shared_dir
@@ -97,6 +98,24 @@ def distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dom.distinct_tickets(inputs.domain_tickets(spark, data_dir))
 
 
+def ticket_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two tickets about the same domain carry the same severity."""
+    return signals.ticket_agreement(dom.distinct_tickets(inputs.domain_tickets(spark, data_dir)))
+
+
+def signature_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, domains and tickets of each alert signature."""
+    alerts = al.only_valid_alerts(inputs.alerts(spark, data_dir))
+    tickets = inc.only_valid_tickets(inputs.tickets(spark, data_dir))
+    return signals.signature_yield(alerts, inputs.domain_alerts(spark, data_dir), tickets)
+
+
+def indicator_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored alerts that name a domain or address of the threat feed."""
+    feed = bl.feed_dates(read_table(spark, data_dir, "blocklist_feed"), ("DOMAINNAME", "IPV4"))
+    return signals.indicator_sightings(feed, inputs.alerts(spark, data_dir))
+
+
 def soc_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "socs").select("soc", "customers")
 

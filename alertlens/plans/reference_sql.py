@@ -192,7 +192,66 @@ SELECT p.soc, p.customer,
 FROM pairs p
 """
 
+TICKET_AGREEMENT_SQL = "WITH " + _LABELLED_CTE + r""",
+per AS (SELECT DISTINCT name, id, severity FROM domain_tickets),
+pairs AS (
+  SELECT a.severity AS one, b.severity AS other FROM per a JOIN per b ON a.name = b.name AND a.id < b.id
+)
+SELECT *, CASE WHEN n_pairs > 0 THEN n_agreeing / n_pairs END AS agreement
+FROM (
+  SELECT severity, count(DISTINCT id)::BIGINT AS n_tickets,
+         (SELECT count(*) FROM pairs WHERE one = severity OR other = severity)::BIGINT AS n_pairs,
+         (SELECT count(*) FROM pairs WHERE one = severity AND other = severity)::BIGINT AS n_agreeing
+  FROM per GROUP BY severity
+)
+"""
+
+SIGNATURE_YIELD_SQL = "WITH " + _LABELLED_CTE + r""",
+listed AS (
+  SELECT unnest(shas) AS sha, date FROM tickets WHERE date IS NOT NULL AND shas IS NOT NULL AND id IS NOT NULL AND severity IS NOT NULL
+),
+waits AS (
+  SELECT a.sha, a.name, count(l.date) > 0 AS ticketed, (epoch_us(min(l.date)) - epoch_us(a.date)) / 3600000000 AS hours
+  FROM (SELECT * FROM alerts WHERE timestamp_type IN ('string', 'double') AND name IS NOT NULL AND date IS NOT NULL) a
+  LEFT JOIN listed l ON l.sha = a.sha GROUP BY a.sha, a.name, a.date
+)
+SELECT name AS signature, count(*)::BIGINT AS n_alerts,
+       (SELECT count(DISTINCT d.name) FROM domain_alerts d WHERE d.alert_name = w.name)::BIGINT AS n_domains,
+       (count(*) FILTER (ticketed))::BIGINT AS n_ticketed, (count(*) FILTER (ticketed)) / count(*) AS ticket_share,
+       median(hours) FILTER (ticketed) AS median_hours
+FROM waits w GROUP BY name
+"""
+
+INDICATOR_SIGHTINGS_SQL = "WITH " + STORED_ALERTS_CTE + r""",
+feed AS (
+  SELECT identifier_type, translate(identifier, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS indicator,
+         list_filter(string_split(description, '<br>'), lambda x: starts_with(x, 'Event Published:'))[-1] AS field
+  FROM blocklist_feed WHERE identifier_type IN ('DOMAINNAME', 'IPV4')
+),
+indicators AS (
+  SELECT identifier_type, indicator,
+         min(CASE WHEN regexp_full_match(trim(string_split(field, ':')[-1]), '\d{4}-\d{2}-\d{2}')
+                  THEN try_strptime(trim(string_split(field, ':')[-1]), '%Y-%m-%d') END) AS published
+  FROM feed GROUP BY ALL
+),
+hosts AS (
+  SELECT sha, date, translate(dst_ip, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address,
+         list_transform(list_concat([dst], coalesce(hosts_array, [])),
+                        lambda x: translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS names
+  FROM alerts
+)
+SELECT i.identifier_type, i.indicator, i.published, count(h.sha)::BIGINT AS n_alerts,
+       (count(*) FILTER (h.date < i.published))::BIGINT AS n_before, min(h.date) AS first_seen, max(h.date) AS last_seen
+FROM indicators i LEFT JOIN hosts h ON
+  (i.identifier_type = 'DOMAINNAME' AND len(list_filter(h.names, lambda x: x = i.indicator OR ends_with(x, '.' || i.indicator))) > 0)
+  OR (i.identifier_type = 'IPV4' AND (h.address = i.indicator OR list_contains(h.names, i.indicator)))
+GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "ticket_agreement": TICKET_AGREEMENT_SQL,
+    "signature_yield": SIGNATURE_YIELD_SQL,
+    "indicator_sightings": INDICATOR_SIGHTINGS_SQL,
     "tickets_to_alerts": TICKETS_TO_ALERTS_SQL,
     "derive_tickets": DERIVE_TICKETS_SQL,
     "valid_tickets": VALID_TICKETS_SQL,

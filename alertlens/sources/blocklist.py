@@ -31,13 +31,14 @@ def parse_descriptions(feed: DataFrame) -> DataFrame:
     return fields.groupBy(*FEED_KEY, "key").agg(F.max_by("value", "pos").alias("value"))
 
 
-def feed_dates(feed: DataFrame) -> DataFrame:
-    """Domain-name rows of the feed with their 'Event Published' date; unreadable dates give NULL."""
-    fields = parse_descriptions(feed.where(F.col("identifier_type") == "DOMAINNAME"))
+def feed_dates(feed: DataFrame, kinds: tuple[str, ...] = ("DOMAINNAME",)) -> DataFrame:
+    """Feed rows of these kinds with their 'Event Published' date; unreadable dates give NULL."""
+    feed = feed.where(F.col("identifier_type").isin(*kinds))
+    fields = parse_descriptions(feed)
     published = fields.where(F.col("key") == "Event Published").select(
         *FEED_KEY, F.to_timestamp(F.try_to_date("value", "yyyy-MM-dd")).alias("published")
     )
-    rows = feed.where(F.col("identifier_type") == "DOMAINNAME").select(*FEED_KEY).distinct()
+    rows = feed.select(*FEED_KEY).distinct()
     return rows.join(published, FEED_KEY, "left")
 
 
