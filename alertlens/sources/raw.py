@@ -16,6 +16,7 @@ SCHEMAS = {
     "blocklist_feed": "identifier_type STRING, identifier STRING, description STRING",
     "reputation_responses": "name STRING, endpoint STRING, fetched_at TIMESTAMP, body STRING",
     "live_messages": "msg_id BIGINT, arrived_at TIMESTAMP, kind STRING, sha STRING, data STRING",
+    "feature_cache": "name STRING, last_analysis TIMESTAMP, x_domain STRING",
     "socs": "soc STRING, customers ARRAY<STRING>",
     "suffix_rules": "rule STRING, section STRING",
 }

@@ -85,3 +85,16 @@ def test_a_time_too_long_is_rejected(spark):
     df = spark.createDataFrame(rows, "msg_id long, arrived_at timestamp, kind string, sha string, data string")
     found = [(r.route, r.reason, r.ts) for r in lv.route_events(df).orderBy("msg_id").collect()]
     assert found == [("ack", None, 1708036534), ("reject", "missing ts", None), ("reject", "missing ts", None)]
+
+
+def test_requests_use_features_of_the_last_day(spark):
+    """Hosts and features are made up for the test."""
+    requests = [("a.example", "s1", "2024-03-02 12:00:00"), ("a.example", "s2", "2024-03-05 12:00:00"), ("b.example", "s3", "2024-03-02 12:00:00")]
+    cache = [
+        ("A.example", "2024-03-01 12:00:01", "{}"), ("a.example", "2024-03-02 12:00:01", "{}"), ("a.example", "2024-03-04 12:00:00", "{}"),
+        ("b.example", "2024-03-02 11:00:00", '{"x": 1'), ("b.example", None, "{}"),
+    ]
+    ask = spark.createDataFrame(requests, "name string, sha string, t string").select("name", "sha", F.to_timestamp("t").alias("requested_at"))
+    held = spark.createDataFrame(cache, "name string, t string, x_domain string").select("name", F.to_timestamp("t").alias("last_analysis"), "x_domain")
+    found = {r.sha: (r.source, str(r.last_analysis)) for r in lv.split_cached(ask, held).collect()}
+    assert found == {"s1": ("cache", "2024-03-01 12:00:01"), "s2": ("recompute", "None"), "s3": ("recompute", "None")}
