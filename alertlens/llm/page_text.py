@@ -1,12 +1,12 @@
 """Extract the main text of web pages with a style tree for each site.
 
 Each page is parsed into text blocks with their style paths: the tags and
-classes that lead to them. Blocks of the page's article count as content, and
-marked furniture (menus, forms, adverts and so on) never does. What is left is
-judged by the site: the pages of a host are merged into one tree of style paths.
-A branch is important if it looks or reads differently from page to page, which
-is measured by entropy; branches that repeat all over the site are removed from
-each page.
+classes that lead to them. Marked furniture (menus, forms, adverts and so on) is
+cut at once, as is what lies outside the article where a page marks one. The
+pages of a host are then merged into one tree of style paths, which judges every
+block that is left. A branch is important if it looks or reads differently from
+page to page, which is measured by entropy; branches that repeat all over the site
+are removed from each page.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from alertlens.session import materialize
 
-#: Branches below this importance are removed, if so many pages of the site have them.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.4, 3
+#: Branches below this importance are removed, if so many different pages of the site have them.
+LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 4
 
 _SILENT = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video", "map"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "input", "fieldset", "label"}
@@ -107,11 +107,11 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
-def page_blocks(html: str | None) -> list[dict[str, str | None]]:
-    """Blocks that may be content. Those of the article have no path; if a page has any, only they count."""
+def page_blocks(html: str | None) -> list[dict[str, str]]:
+    """Blocks that may be content: those of the article, or all without a mark if the page has none."""
     blocks = [b for b in _Page(html or "").blocks if b[0] != "drop"]
-    article = [{"path": None, "look": None, "text": text} for kind, _, _, text in blocks if kind == "article"]
-    return article or [{"path": path, "look": look, "text": text} for _, path, look, text in blocks]
+    article = [b for b in blocks if b[0] == "article"]
+    return [{"path": path, "look": look, "text": text} for _, path, look, text in article or blocks]
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -126,39 +126,44 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
     parsed = materialize(rows.mapInArrow(_parsed, _BLOCKS), "page-blocks")
-    text = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
-    judged = F.exists("blocks", lambda b: b["path"].isNotNull())
-    sure = parsed.where(~judged).select("page_id", "url", text("blocks").alias("text"))
-    open_pages = parsed.where(judged)
-
-    branches = unimportant_branches(open_pages).groupBy("host").agg(F.collect_set("path").alias("removed"))
-    left = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("removed", F.array().cast("array<string>")), b["path"]))
-    return sure.union(open_pages.join(branches, "host", "left").select("page_id", "url", text(left).alias("text")))
+    branches = unimportant_branches(parsed)
+    left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", F.xxhash64("host", b["path"])), F.lit(False)))
+    text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
+    return parsed.join(branches, "host", "left").select("page_id", "url", text.alias("text"))
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """The ``host, path`` of branches that look and read the same on most of a site's pages.
+    """For each ``host`` the branches ``removed``, which look and read the same on most of its pages.
 
     With ``m`` pages that have a branch, a text found on ``k`` of them has the
     entropy log(k) / log(m): 0 if it is one page's own, 1 if every page has it. The
     branch's content is as important as its texts are free of that, on average.
     Its presentation is as important as the entropy of the ways it is marked up.
+    Copies of a page count once. A site without any important branch only has
+    versions of one page, which can't tell its furniture from its content, so it
+    keeps all.
     """
-    nodes = pages.select("host", "page_id", F.explode("blocks").alias("b")).select("host", "b.path", "b.look", F.xxhash64("b.text").alias("text"), "page_id")
-    pages_of = nodes.groupBy("host", "path").agg(F.approx_count_distinct("page_id", 0.01).alias("m"))
-    once = nodes.groupBy("host", "path", "text", "look", "page_id").agg(F.count("*").alias("n"))
-    texts = once.groupBy("host", "path", "text").agg(F.count("*").alias("k")).groupBy("host", "path").agg(
-        F.sum(F.col("k") * F.log("k")).alias("shared"), F.sum("k").alias("seen")
+    page = F.xxhash64("blocks.text").alias("page")
+    branch = lambda b: F.xxhash64("host", b["path"])
+    seen_on = (
+        pages.select("host", page, F.explode(F.array_distinct(F.transform("blocks", branch))).alias("branch"))
+        .groupBy("host", "branch").agg(F.approx_count_distinct("page", 0.01).alias("m"))
     )
-    looks = once.groupBy("host", "path", "look").agg(F.count("*").alias("k")).groupBy("host", "path").agg(
-        (F.log(F.sum("k")) - F.sum(F.col("k") * F.log("k")) / F.sum("k")).alias("variety")
+    node = lambda b: F.struct(branch(b).alias("branch"), F.xxhash64(b["look"]).alias("look"), F.xxhash64(b["text"]).alias("text"))
+    k_log_k = lambda k: F.sum(F.col(k) * F.log(k))
+    looks = (
+        pages.select(page, F.explode(F.transform("blocks", node)).alias("node")).select("node.*", "page").distinct()
+        .groupBy("branch", "look", "text").agg(F.count("*").alias("k"))
+        .groupBy("branch", "look").agg(k_log_k("k").alias("shared"), F.sum("k").alias("n"))
     )
-    scale = F.log(F.greatest("m", F.lit(2)))
-    content = 1 - F.col("shared") / F.col("seen") / scale
+    nodes = looks.groupBy("branch").agg(F.sum("shared").alias("shared"), F.sum("n").alias("all"), k_log_k("n").alias("same_look"))
+    content = 1 - F.col("shared") / F.col("all") / F.log("m")
+    presentation = (F.log("all") - F.col("same_look") / F.col("all")) / F.log("m")
     return (
-        pages_of.join(texts, ["host", "path"]).join(looks, ["host", "path"])
-        .where((F.col("m") >= LEAST_PAGES) & (F.greatest(content, F.col("variety") / scale) < LEAST_IMPORTANCE))
-        .select("host", "path")
+        seen_on.where(F.col("m") >= LEAST_PAGES).join(nodes, "branch")
+        .select("host", "branch", F.greatest(content, presentation).alias("importance"))
+        .groupBy("host").agg(F.max("importance").alias("best"), F.collect_list(F.when(F.col("importance") < LEAST_IMPORTANCE, F.col("branch"))).alias("removed"))
+        .where((F.col("best") >= LEAST_IMPORTANCE) & (F.size("removed") > 0)).select("host", "removed")
     )
 
 

@@ -3,8 +3,8 @@
 A word enters the network as a word and as characters: how much more often
 toxic documents hold the word, and how much more often they hold words with its
 character runs, which also covers inflected and unseen forms. These inputs are
-learnt from one half of the training documents and the network from the other, so
-that it sees them as they are for new texts. A document scores as its worst window.
+learnt from the training documents in folds: the network sees each document with
+inputs from the other folds, as they are for new texts. A document scores as its worst window.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from alertlens.llm import words as w
 WINDOW, STRIDE, HIDDEN = 48, 32, 6
 #: At most about so many labelled documents are fetched for training.
 TRAINING_ROWS = 12_000
+#: Folds of the training documents, and how many documents the common share of toxic ones counts for in a word's odds.
+FOLDS, PRIOR = 5, 4
 _TABLE_BITS = 18
 _RUNS = (4, 5)
 _WINDOWS_AT_ONCE = 2048
@@ -39,29 +41,25 @@ class ToxicityModel:
         self.tables = np.zeros((2, 1 << _TABLE_BITS), np.float32)
         self.base = float(labels.mean()) if len(labels) else 0.0
         self.parameters = None
-        half = np.random.default_rng(seed).permutation(len(labels)) % 2 == 0
         if min(labels.sum(), (1 - labels).sum()) < 4:
             return
-        self._learn_inputs(texts.filter(pa.array(half)), labels[half])
-        texts, labels = texts.filter(pa.array(~half)), labels[~half]
-        windows = [self._training_windows(texts[part], labels[part]) for part in w.byte_slices(texts)]
+        fold = np.random.default_rng(seed).permutation(len(labels)) % FOLDS
+        parts = [(texts.filter(pa.array(fold == f)), labels[fold == f]) for f in range(FOLDS)]
+        counts = [_word_counts(*part) for part in parts]
+        total = np.sum(counts, axis=0)
+        windows = []
+        for (texts, labels), own in zip(parts, counts):
+            self._weigh(total - own)
+            windows += [self._training_windows(texts[part], labels[part]) for part in w.byte_slices(texts)]
+        self._weigh(total)
         x, there, y = (np.concatenate(c) for c in zip(*windows))
         self.parameters = recurrent.trained(x, there, y, HIDDEN, seed=seed)
 
-    def _learn_inputs(self, texts: pa.Array, labels: np.ndarray) -> None:
-        counts = np.zeros((2, 2, 1 << _TABLE_BITS))
-        for part in w.byte_slices(texts):
-            first, numbers, known = _distinct(texts[part])
-            y, doc = labels[part], np.repeat(np.arange(len(first) - 1), np.diff(first))
-            pairs = np.unique(doc * (len(known.starts) + 1) + numbers)
-            held = np.stack([np.bincount(pairs % (len(known.starts) + 1), y[pairs // (len(known.starts) + 1)] == v, len(known.starts)) for v in (0, 1)])
-            word, run, of = _slots(known)
-            for v in (0, 1):
-                np.add.at(counts[0, v], word, held[v])
-                np.add.at(counts[1, v], run, held[v][of])
+    def _weigh(self, counts: np.ndarray) -> None:
+        """Set the log-odds of words and character runs from the documents that hold them."""
         for table, (clean, toxic) in zip(self.tables, counts):
             share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-            table[:] = np.log((toxic + 4 * share) / (clean + 4 * (1 - share))) - np.log(share / (1 - share))
+            table[:] = np.log((toxic + PRIOR * share) / (clean + PRIOR * (1 - share))) - np.log(share / (1 - share))
 
     def vectors(self, known: w.Words) -> np.ndarray:
         """The inputs of distinct words: word, strongest and mean character run."""
@@ -103,6 +101,21 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-worst.astype(np.float64)))
 
 
+def _word_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How many clean and toxic documents hold each word, and how many distinct words with each character run they hold."""
+    counts = np.zeros((2, 2, 1 << _TABLE_BITS), np.float32)
+    for part in w.byte_slices(texts):
+        first, numbers, known = _distinct(texts[part])
+        y, doc = labels[part], np.repeat(np.arange(len(first) - 1), np.diff(first))
+        holder, held = np.divmod(np.unique(doc * (len(known.starts) + 1) + numbers), len(known.starts) + 1)
+        word, run, of = _slots(known)
+        for v in (0, 1):
+            documents = np.bincount(held, y[holder] == v, len(known.starts))
+            np.add.at(counts[0, v], word, documents)
+            np.add.at(counts[1, v], run, documents[of])
+    return counts
+
+
 def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, w.Words]:
     """Letter runs in lower case: each text's first, the number of each one's word, and the distinct words."""
     words = w.split_words(pc.utf8_lower(texts), _NO_LETTER)

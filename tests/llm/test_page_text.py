@@ -30,3 +30,15 @@ def test_site_tree_removes_what_repeats(spark):
     assert found[100] == "Welcome to our site\n\nStory number 7 tells of 7 things.\n\nAll rights reserved"
     assert (found[101], found[102]) == ("", "kept")
     assert main_texts(df.limit(0)).count() == 0
+
+
+def test_site_tree_judges_articles_too(spark):
+    page = '<article><h1>Report {0}</h1><p>Item {0} was seen.</p><div class="box">Read this every day!</div></article>'
+    copies = '<article><h1>One title</h1><p>One text.</p></article>'
+    rows = [(i, f"http://one.example/{i}", page.format(i)) for i in range(12)]
+    rows += [(100 + i, f"http://copies.example/{i}", copies) for i in range(12)]
+    rows += [(200 + i, f"http://versions.example/{i}", copies.replace("</p>", "</p>" + "<p>Same words.</p>" * 3 + f"<p>{i}</p>")) for i in range(12)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Report {i}\n\nItem {i} was seen." for i in range(12))
+    assert all(found[100 + i] == "One title\n\nOne text." for i in range(12))
+    assert len(found) == 36
