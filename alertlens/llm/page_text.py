@@ -23,6 +23,8 @@ from alertlens.session import materialize
 
 #: Branches below this importance are removed, if so many different pages of the site have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 4
+#: Sites are told apart by so many hash slots at first; a site's pages are dealt into so many parts.
+SLOTS, PARTS = 1 << 16, 64
 
 _SILENT = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video", "map"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "input", "fieldset", "label"}
@@ -126,10 +128,18 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
     parsed = materialize(rows.mapInArrow(_parsed, _BLOCKS), "page-blocks")
-    branches = unimportant_branches(parsed)
+    branches = materialize(unimportant_branches(parsed), "page-branches")
+
+    # Only pages of sites that may lose a branch are sent anywhere, in parts.
+    slot = F.pmod(F.xxhash64("host"), F.lit(SLOTS)).alias("slot")
+    marked = parsed.withColumn("slot", slot).join(F.broadcast(branches.select(slot, F.lit(True).alias("changes")).distinct()), "slot", "left")
+    text = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n").alias("text")
+    whole = marked.where("changes is null").select("page_id", "url", text("blocks"))
+    part = F.pmod(F.xxhash64("blocks.text"), F.lit(PARTS)).alias("part")
+    everywhere = branches.select("host", "removed", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    cut = marked.where("changes").withColumn("part", part).join(everywhere, ["host", "part"], "left")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", F.xxhash64("host", b["path"])), F.lit(False)))
-    text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
-    return parsed.join(branches, "host", "left").select("page_id", "url", text.alias("text"))
+    return whole.union(cut.select("page_id", "url", text(left)))
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
