@@ -1,17 +1,18 @@
 """Extract the main text of web pages with a style tree for each site.
 
 Each page is parsed into text blocks with their style paths: the tags and
-classes that lead to them. Marked furniture (menus, forms, adverts and so on) is
-cut at once, as is what lies outside the article where a page marks one. The
-pages of a host are then merged into one tree of style paths, which judges every
-block that is left. A branch is important if it looks or reads differently from
-page to page, which is measured by entropy; branches that repeat all over the site
-are removed from each page.
+classes that lead to them. Marks of furniture (menus, forms, adverts and so on)
+lower the weight of a block, unless what they mark holds the article. The pages of
+a host are then merged into one tree of style paths. A branch is important if it
+looks or reads differently from page to page, which is measured by entropy, and
+multiplied by its weight; unimportant branches are removed from each page. Blocks
+whose weight alone makes them unimportant are left out while parsing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,34 +24,51 @@ from alertlens.session import materialize
 
 #: Branches below this importance are removed, if so many different pages of the site have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 4
+#: Weight of text within marked furniture that holds most of a page's text.
+MARKED_WEIGHT = 0.5
 #: Sites are told apart by so many hash slots at first; a site's pages are dealt into so many parts.
 SLOTS, PARTS = 1 << 16, 64
 
 _SILENT = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video", "map"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "input", "fieldset", "label"}
+#: Furniture that some sites wrap around a whole page.
+_WRAPPERS = {"aside", "form", "fieldset", "header"}
 _ARTICLE = {"article", "main"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "br", "wbr", "ruby", "rt", "rp", "label", "input",
 }
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
+_ANCHORS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+_ADVERTS = r"ads?|advert\w*|sponsor\w*|promo\w*"
+#: A class or id names furniture if it ends in such a word, but for words of place and form: "site-footer" and
+#: "share-buttons" do, while "has-sidebar", "content-sidebar-wrap" and "search-algorithms" don't.
+_NAMES = (
+    r"(?:^|\s)(?:(?!(?:has|no|not|with|without)[_-])[^\s_-]+[_-]+)*(?:{})(?:[_-]+(?:\d\w*|top|bottom|left|right|main|primary|secondary|area|bar|box|block"
+    r"|banner|buttons?|container|content|form|icons?|inner|items?|links?|list|media|menu|panel|posts?|articles|slot|stories|title|unit|widget|wrapper))*(?=$|\s)"
+)
+_ADVERT_MARKS = re.compile(_NAMES.format(_ADVERTS), re.IGNORECASE)
 _MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|masthead|cookies?|consent|notices?|popup|modal"
-    r"|comments?|respond|disqus\w*|newsletter|subscribe|signup|login|search|share|sharing|social|related|widget\w*)(?=$|[\s_-])",
+    _NAMES.format(
+        r"banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|masthead|cookies?|consent|notices?|popup|modal|comments?|respond|disqus\w*"
+        r"|newsletter|subscribe|signup|login|search|share|sharing|social|related|widget\w*"
+    ),
     re.IGNORECASE,
 )
-_BLOCKS = "page_id long, url string, host string, blocks array<struct<path: string, look: string, text: string>>"
+_BLOCKS = "page_id long, url string, host string, blocks array<struct<path: string, look: string, text: string, weight: double>>"
 
 
 class _Page(HTMLParser):
-    """Text blocks of a page in order: ``[in the article, style path, look, text]``."""
+    """Text blocks of a page in order: ``(elements around it, look, text)``, with an element's tag, style, kind and number."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str]] = []  # tag, style, and what it makes of its text
-        self.blocks: list[tuple[str, str, str, str]] = []
+        self.open: list[tuple[str, str, str, int]] = []
+        self.elements = 0
+        self.has_article = False
+        self.blocks: list[tuple[list[tuple[str, str, str, int]], str, str]] = []
         self.text: list[str] = []
         self.tags: list[str] = []
         self.feed(html)
@@ -59,10 +77,8 @@ class _Page(HTMLParser):
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text:
-            kinds = {kind for _, _, kind in self.open}
-            kind = "drop" if "drop" in kinds else "article" if "article" in kinds else ""
-            self.blocks.append((kind, "/".join(style for _, style, _ in self.open), " ".join(self.tags), text))
+        if text and all(kind != "silent" for _, _, kind, _ in self.open):
+            self.blocks.append((self.open[:], " ".join(self.tags), text))
         self.text, self.tags = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,16 +98,23 @@ class _Page(HTMLParser):
             return
         given = dict(attrs)
         marks = f"{given.get('class') or ''} {given.get('id') or ''}"
-        inside = any(kind == "article" for _, _, kind in self.open)
+        # Ids of headings and sections are places to link to, made from their titles.
+        names = given.get("class") or "" if tag in _ANCHORS or "section" in (given.get("class") or "").split() else marks
+        inside = any(kind == "article" for _, _, kind, _ in self.open)
         role = (given.get("role") or "").lower()
         kind = ""
-        if tag in _SILENT or tag in _FURNITURE or tag == "header" and not inside or "hidden" in given or role in _ROLES:
-            kind = "drop"
+        if tag in _SILENT:
+            kind = "silent"
+        elif tag in _FURNITURE - _WRAPPERS:
+            kind = "furniture"
+        elif tag in _WRAPPERS and not (tag == "header" and inside) or "hidden" in given or role in _ROLES:
+            kind = "wrapper"
         elif tag in _ARTICLE or role in {"main", "article"}:
-            kind = "article"
-        elif tag != "body" and _MARKS.search(marks):
-            kind = "drop"
-        self.open.append((tag, tag + re.sub(r"\d+", "0", "." + ".".join(marks.split())).rstrip("."), kind))
+            kind, self.has_article = "article", True
+        elif tag not in {"html", "body"}:
+            kind = "furniture" if _ADVERT_MARKS.search(names) else "wrapper" if _MARKS.search(names) else ""
+        self.elements += 1
+        self.open.append((tag, tag + re.sub(r"\d+", "0", "." + ".".join(marks.split())).rstrip("."), kind, self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE and tag not in _FURNITURE:
@@ -109,11 +132,40 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
-def page_blocks(html: str | None) -> list[dict[str, str]]:
-    """Blocks that may be content: those of the article, or all without a mark if the page has none."""
-    blocks = [b for b in _Page(html or "").blocks if b[0] != "drop"]
-    article = [b for b in blocks if b[0] == "article"]
-    return [{"path": path, "look": look, "text": text} for _, path, look, text in article or blocks]
+def page_blocks(html: str | None) -> list[dict[str, str | float]]:
+    """Blocks that may be content, with their weights.
+
+    Marked furniture has no weight, unless it holds the article or most of the
+    page's text; adverts and menus can outweigh a short article, so they need to
+    hold it if there is one. Text outside the article has no weight if there is text
+    inside.
+    """
+    page = _Page(html or "")
+    sizes = [len(text) - text.count(" ") for _, _, text in page.blocks]
+    held, articles = Counter(), Counter()  # by element; 0 is the page
+    inside = []
+    for (around, _, _), size in zip(page.blocks, sizes):
+        first = next((at for at, x in enumerate(around) if x[2] == "article"), None)
+        inside.append(first is not None)
+        held.update({0: size} | {x[3]: size for x in around})
+        if first is not None:
+            articles.update({0: size} | {x[3]: size for x in around[:first]})
+
+    def weight(kind: str, number: int) -> float:
+        if kind not in {"furniture", "wrapper"} or 2 * articles[number] > articles[0]:
+            return 1.0
+        return MARKED_WEIGHT if 2 * held[number] > held[0] and (kind == "wrapper" or not page.has_article) else 0.0
+
+    weights = [min((weight(kind, number) for _, _, kind, number in around), default=1.0) for around, _, _ in page.blocks]
+    amount = Counter()
+    for size, within, x in zip(sizes, inside, weights):
+        amount[within] += size * (x > 0)
+    outside = 0.0 if amount[True] else 1.0
+    return [
+        {"path": "/".join(style for _, style, _, _ in around), "look": look, "text": text, "weight": x}
+        for (around, look, text), x in zip(page.blocks, (x if within else x * outside for x, within in zip(weights, inside)))
+        if x >= LEAST_IMPORTANCE
+    ]
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -151,13 +203,14 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     Its presentation is as important as the entropy of the ways it is marked up.
     Copies of a page count once. A site without any important branch only has
     versions of one page, which can't tell its furniture from its content, so it
-    keeps all.
+    keeps all. The importance is multiplied by the branch's mean weight.
     """
     page = F.xxhash64("blocks.text").alias("page")
     branch = lambda b: F.xxhash64("host", b["path"])
+    weighed = lambda b: F.struct(branch(b).alias("branch"), b["weight"].alias("weight"))
     seen_on = (
-        pages.select("host", page, F.explode(F.array_distinct(F.transform("blocks", branch))).alias("branch"))
-        .groupBy("host", "branch").agg(F.approx_count_distinct("page", 0.01).alias("m"))
+        pages.select("host", page, F.explode(F.array_distinct(F.transform("blocks", weighed))).alias("node")).select("host", "page", "node.*")
+        .groupBy("host", "branch").agg(F.approx_count_distinct("page", 0.01).alias("m"), F.avg("weight").alias("weight"))
     )
     node = lambda b: F.struct(branch(b).alias("branch"), F.xxhash64(b["look"]).alias("look"), F.xxhash64(b["text"]).alias("text"))
     k_log_k = lambda k: F.sum(F.col(k) * F.log(k))
@@ -171,14 +224,14 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     presentation = (F.log("all") - F.col("same_look") / F.col("all")) / F.log("m")
     return (
         seen_on.where(F.col("m") >= LEAST_PAGES).join(nodes, "branch")
-        .select("host", "branch", F.greatest(content, presentation).alias("importance"))
+        .select("host", "branch", (F.greatest(content, presentation) * F.col("weight")).alias("importance"))
         .groupBy("host").agg(F.max("importance").alias("best"), F.collect_list(F.when(F.col("importance") < LEAST_IMPORTANCE, F.col("branch"))).alias("removed"))
         .where((F.col("best") >= LEAST_IMPORTANCE) & (F.size("removed") > 0)).select("host", "removed")
     )
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("look", pa.string()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("path", pa.string()), ("look", pa.string()), ("text", pa.string()), ("weight", pa.float64())]))
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)

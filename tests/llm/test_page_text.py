@@ -20,6 +20,23 @@ def test_blocks(html, texts):
     assert [b["text"] for b in page_blocks(html)] == texts
 
 
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ('<html class="no-cookies"><body><div class="layout has-sidebar"><article><p>story</p></article></div><nav>menu</nav>', ["story"]),
+        ('<div class="content-sidebar-wrap"><p>a long story</p></div><div class="sidebar">more</div>', ["a long story"]),
+        ('<form action="/"><nav>menu</nav><p>a long story</p></form>', ["a long story"]),
+        ('<div class="sidebar"><article><p>story</p></article></div><div class="ad">buy now, and buy more</div>', ["story"]),
+        ('<article><h2 id="search">Search</h2><section id="related"><p>Others did less.</p></section><p>The rest of it is here.</p></article>', ["Search", "Others did less.", "The rest of it is here."]),
+        ('<article><p>We look at it.</p><div class="social-impact">It is small.</div><div class="social-links">Tell all</div></article>', ["We look at it.", "It is small."]),
+        ("<head><title>t</title><body><article>story</article>", ["story"]),
+        ('<article></article><div class="ad">buy now</div>', []),
+    ],
+)
+def test_marks_do_not_take_the_story(html, texts):
+    assert [b["text"] for b in page_blocks(html)] == texts
+
+
 def test_site_tree_removes_what_repeats(spark):
     page = '<body><div class="top">Welcome to our site</div><div class="story"><p>Story number {0} tells of {0} things.</p></div><div class="end">All rights reserved</div>'
     rows = [(i, f"http://one.example/{i}", page.format(i), "x") for i in range(30)]
