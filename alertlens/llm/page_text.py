@@ -137,8 +137,8 @@ def page_blocks(html: str | None) -> list[dict[str, str | float]]:
 
     Marked furniture has no weight, unless it holds the article or most of the
     page's text; adverts and menus can outweigh a short article, so they need to
-    hold it if there is one. Text outside the article has no weight if there is text
-    inside.
+    hold it if there is one. Text outside the article weighs as much as there is of
+    it for each character inside, and 1 at most.
     """
     page = _Page(html or "")
     sizes = [len(text) - text.count(" ") for _, _, text in page.blocks]
@@ -160,7 +160,7 @@ def page_blocks(html: str | None) -> list[dict[str, str | float]]:
     amount = Counter()
     for size, within, x in zip(sizes, inside, weights):
         amount[within] += size * (x > 0)
-    outside = 0.0 if amount[True] else 1.0
+    outside = min(1.0, amount[False] / amount[True]) if amount[True] else 1.0
     return [
         {"path": "/".join(style for _, style, _, _ in around), "look": look, "text": text, "weight": x}
         for (around, look, text), x in zip(page.blocks, (x if within else x * outside for x, within in zip(weights, inside)))

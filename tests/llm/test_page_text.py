@@ -37,6 +37,13 @@ def test_marks_do_not_take_the_story(html, texts):
     assert [b["text"] for b in page_blocks(html)] == texts
 
 
+def test_text_outside_articles_counts_by_its_amount():
+    story = "<div><p>The story is longer than the cards below.</p></div>"
+    cards = "<article>card one</article><article>card two</article>"
+    assert [b["text"] for b in page_blocks(story + cards)] == ["The story is longer than the cards below.", "card one", "card two"]
+    assert [b["text"] for b in page_blocks(f"<div>by me</div><article>{story * 3}</article>")] == ["The story is longer than the cards below."] * 3
+
+
 def test_site_tree_removes_what_repeats(spark):
     page = '<body><div class="top">Welcome to our site</div><div class="story"><p>Story number {0} tells of {0} things.</p></div><div class="end">All rights reserved</div>'
     rows = [(i, f"http://one.example/{i}", page.format(i), "x") for i in range(30)]
