@@ -179,6 +179,17 @@ def transform_features(state: dict[str, DataFrame], inputs: FeatureInputs, domai
     return base.select("name", array_to_vector(F.when(F.col("_m").isNull(), F.array_repeat(F.lit(MISSING), n_features)).otherwise(dense)).alias("features"))
 
 
+def stored_features(names: list[str], stored: DataFrame) -> DataFrame:
+    """Add ``features`` in the trained order ``names`` from ``x_domain``, a JSON object of scaled values by feature name.
+
+    Features that it lacks or holds as null take ``MISSING``; unknown ones are ignored.
+    """
+    held = F.try_variant_get(F.try_parse_json("x_domain"), "$", "map<string, double>")
+    value = lambda name: F.coalesce(F.try_element_at("_held", name), F.lit(MISSING))
+    order = F.array(*[F.lit(name) for name in names])
+    return stored.withColumn("_held", held).withColumn("features", array_to_vector(F.transform(order, value))).drop("_held")
+
+
 def feature_names(state: dict[str, DataFrame]) -> list[str]:
     """The trained feature order (bounded by the feature count)."""
     return [r["fname"] for r in state["order"].orderBy("idx").collect()]

@@ -185,23 +185,34 @@ def _featured_for(spark: SparkSession, data_dir: str, domains: DataFrame, path:
     return mdl.transform_features(state, feature_inputs(spark, data_dir), domains)
 
 
-def transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of every 'ok' domain of the domain table, in the trained order."""
+def transform_features(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """Features of every 'ok' domain of the domain table, or of those in ``names``, in the trained order."""
     path = train_model(spark, data_dir)
     domains = inputs.domain_table(spark, data_dir).join(
         inputs.enrichment_status(spark, data_dir).where(F.col("status") == "ok").select("name"), "name", "left_semi"
     )
+    if names is not None:
+        domains = domains.join(names, "name", "left_semi")
     return _featured_for(spark, data_dir, domains, path)
 
 
-def score_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability, verdict and log-odds of every 'ok' domain, with the held-out best-F1 threshold."""
+def score_domains(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """Probability, verdict and log-odds of every 'ok' domain, or of those in ``names``, with the held-out best-F1 threshold."""
+    return _scored(spark, train_model(spark, data_dir), transform_features(spark, data_dir, names))
+
+
+def score_stored_features(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Add to each row of ``stored`` what the trained model makes of its features ``x_domain``."""
     path = train_model(spark, data_dir)
+    names = mdl.feature_names(mdl.load_state(spark, f"{path}/state"))
+    return _scored(spark, path, mdl.stored_features(names, stored).drop("x_domain"))
+
+
+def _scored(spark: SparkSession, path: str, featured: DataFrame) -> DataFrame:
     model = GBTClassificationModel.load(f"{path}/model")
     t = float(metrics(spark, path)["threshold"])
-    scored = mdl.score(model, transform_features(spark, data_dir))
-    out = ev.verdicts(scored, F.lit(t)).select("name", "score", "verdict", "log_odds", F.lit(t).alias("threshold"))
-    return out
+    scored = ev.verdicts(mdl.score(model, featured), F.lit(t))
+    return scored.drop("features", "threshold_log_odds").withColumn("threshold", F.lit(t))
 
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:

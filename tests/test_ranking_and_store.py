@@ -1,12 +1,14 @@
 import shutil
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from alertlens.functions.expressions import json_type
+from alertlens.operators import model as mdl
 from alertlens.operators.ranking import positions_within, running_sums
-from alertlens.plans import inputs
+from alertlens.plans import inputs, live, modelling
 from alertlens.streaming import live as lv
 
 
@@ -98,3 +100,25 @@ def test_requests_use_features_of_the_last_day(spark):
     held = spark.createDataFrame(cache, "name string, t string, x_domain string").select("name", F.to_timestamp("t").alias("last_analysis"), "x_domain")
     found = {r.sha: (r.source, str(r.last_analysis)) for r in lv.split_cached(ask, held).collect()}
     assert found == {"s1": ("cache", "2024-03-01 12:00:01"), "s2": ("recompute", "None"), "s3": ("recompute", "None")}
+
+
+def test_fresh_stored_features_are_scored_without_a_report(spark, monkeypatch):
+    """Hosts, features and scores are made up for the test."""
+    at = "timestamp'2024-03-02 12:00:00'"
+    alerts = spark.sql(f"select * from values ('a.example', 's1', {at}), ('b.example', 's2', {at}), ('c.example', 's3', {at}) as t(name, sha, arrived_at)")
+    held = [("2024-03-02 10:00:00", '{"f.one": 0.1}'), ("2024-03-02 11:00:00", '{"f.two": 1, "other": 5, "f.one": null}')]
+    cache = spark.createDataFrame(held, "t string, x_domain string").selectExpr("'A.example' as name", "cast(t as timestamp) as last_analysis", "x_domain")
+    train = spark.createDataFrame([(Vectors.dense(-1.0, x), int(x > 0.5)) for x in (0.0, 1.0) * 20], ["features", "label"])
+    model = mdl.train(train, 1.0, params={"maxIter": 2, "maxDepth": 1})
+
+    monkeypatch.setattr(live, "tables", lambda *_: {"live_alerts": alerts})
+    monkeypatch.setattr(live, "feature_cache", lambda *_: cache)
+    monkeypatch.setattr(modelling, "train_model", lambda *_: "")
+    monkeypatch.setattr(modelling, "metrics", lambda *_: {"threshold": 0.5})
+    monkeypatch.setattr(modelling.mdl, "load_state", lambda *_: {})
+    monkeypatch.setattr(modelling.mdl, "feature_names", lambda *_: ["f.one", "f.two"])
+    monkeypatch.setattr(modelling.GBTClassificationModel, "load", lambda *_: model)
+    reported = spark.createDataFrame([("b.example", Vectors.dense(-1.0, 0.0))], ["name", "features"])
+    monkeypatch.setattr(modelling, "transform_features", lambda *_: reported)
+    found = {r["sha"]: (r["source"], r["verdict"]) for r in live.stream_score(spark, "").collect()}
+    assert found == {"s1": ("cache", "Malicious"), "s2": ("recompute", "Benign"), "s3": ("recompute", None)}
