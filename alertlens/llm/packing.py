@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ GROUP_PIECES = 50_000
 _SLICE_BYTES = 4 << 20
 _JOINED_WORDS = 200
 _CACHED_WORDS = 1_000_000
-#: The local search looks at so many of the least filled sequences of a group; fuller ones have little room.
-_SEARCHED_BINS = 200
+#: The local search compares so many kinds of underfull sequences at a time with each other.
+_SEARCHED_KINDS = 200
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -213,25 +214,72 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def drain_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Fill the fuller of the underfull bins from the emptier ones, as long as that can save a bin."""
-    fill = {n: sum(lengths[i] for i in b) for n, b in enumerate(bins)}
+    """Fill the fuller of the underfull bins from the emptier ones, as long as that can save a bin.
+
+    Bins that hold the same lengths are of one kind and make the same exchanges
+    together. Each pass goes through all underfull kinds, and the search ends with
+    a pass that finds no exchange.
+    """
+    kinds: dict[tuple[int, ...], list[list[int]]] = defaultdict(list)
+    for b in bins:
+        b = sorted(b, key=lengths.__getitem__)
+        kinds[tuple(lengths[i] for i in b)].append(b)
+    fewest, used = -(-sum(lengths[i] for b in bins for i in b) // capacity), len(bins)
     changed = True
-    while changed:
-        under = sorted((n for n in fill if 0 < fill[n] < capacity), key=lambda n: (fill[n], n))[:_SEARCHED_BINS]
-        if sum(capacity - fill[n] for n in under[1:]) < fill[under[0]] if under else True:
-            break
+    while changed and used > fewest:
         changed = False
-        for source in under:
-            for target in sorted(under, key=lambda n: -fill[n]):
-                while target != source and 0 < fill[source] <= fill[target] < capacity:
-                    step = _best_exchange(bins[source], bins[target], lengths, capacity - fill[target])
-                    if step is None:
-                        break
-                    gives, takes, gain = step
-                    bins[source] = [i for i in bins[source] if i not in gives] + takes
-                    bins[target] = [i for i in bins[target] if i not in takes] + gives
-                    fill[source], fill[target], changed = fill[source] - gain, fill[target] + gain, True
-    return [b for b in bins if b]
+        for block in _blocks(sorted((sum(k), k) for k, same in kinds.items() if same and sum(k) < capacity)):
+            emptied, moved = _drain_kinds(kinds, block, lengths, capacity)
+            used, changed = used - emptied, changed or moved
+            if used == fewest:
+                break
+    return [b for same in kinds.values() for b in same]
+
+
+def _blocks(under: list[tuple]) -> Iterator[list[tuple]]:
+    """The emptiest, and then all, the emptiest with the fullest and so on to the middle."""
+    yield under[:_SEARCHED_KINDS]
+    if len(under) > _SEARCHED_KINDS:
+        half, middle = _SEARCHED_KINDS // 2, (len(under) + 1) // 2
+        for at in range(0, middle, half):
+            yield under[at : min(at + half, middle)] + under[max(len(under) - at - half, middle) : len(under) - at]
+
+
+def _drain_kinds(kinds: dict[tuple[int, ...], list[list[int]]], block: list[tuple], lengths: list[int], capacity: int) -> tuple[int, bool]:
+    """Exchange pieces between bins of the kinds of ``block``; return how many bins that empties, and whether any changed."""
+    emptied, changed = 0, False
+    sources, targets = list(block), block[::-1]
+    for source in sources:  # grows
+        for at in range(len(targets)):
+            target = targets[at]
+            while 0 < source[0] <= target[0] < capacity:
+                givers, takers = kinds[source[1]], kinds[target[1]]
+                pairs = len(givers) // 2 if source == target else min(len(givers), len(takers))
+                size = len(source[1])
+                both = source[1] + target[1]
+                step = _best_exchange(range(size), range(size, len(both)), both, capacity - target[0]) if pairs else None
+                if step is None:
+                    break
+                gives, takes, gain = step
+                kept = [i for i in range(size) if i not in gives] + takes, [i for i in range(size, len(both)) if i not in takes] + gives
+                left, filled = (sorted(x, key=both.__getitem__) for x in kept)
+                after = [(source[0] - gain, tuple(both[i] for i in left)), (target[0] + gain, tuple(both[i] for i in filled))]
+                for _ in range(pairs):
+                    pieces = givers.pop() + takers.pop()
+                    for (_, kind), places in zip(after, (left, filled)):
+                        if places:
+                            kinds[kind].append([pieces[i] for i in places])
+                emptied, changed = emptied + pairs * (not left), True
+                if not takers:
+                    targets[at] = after[1]
+                elif after[1][0] < capacity:
+                    targets.append(after[1])
+                if givers:
+                    sources.append(after[0])
+                else:
+                    source = after[0]
+                target = targets[at]
+    return emptied, changed
 
 
 def _best_exchange(source: list[int], target: list[int], lengths: list[int], gap: int) -> tuple[list[int], list[int], int] | None:

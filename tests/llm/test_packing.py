@@ -55,5 +55,13 @@ def test_local_search_exchanges_pieces():
     assert len(pk.drain_bins([[0, 3], [1], [2, 4]], lengths, 10)) == 2
 
 
+def test_local_search_reaches_all_underfull_sequences():
+    # Best fit leaves thousands of 3 x 1030 and of 4 x 1010; two of each length fit together.
+    lengths = [1030] * 25_000 + [1010] * 25_000
+    bins = pk.drain_bins(pk.best_fit(lengths, 4096), lengths, 4096)
+    assert len(bins) == 12_500 and sorted(i for b in bins for i in b) == list(range(50_000))
+    assert all(sum(lengths[i] for i in b) <= 4096 for b in bins)
+
+
 def test_empty_table(spark):
     assert pk.pack_documents(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
