@@ -4,8 +4,8 @@ On a sample, each vector is tied to its nearest neighbours, and this graph is cu
 into parts of equal size that break few ties. A small network then learns to
 predict, from a vector alone, in which parts its neighbours lie. Every row is
 indexed under its most probable part. A query goes to its several most probable
-parts, as many as the wanted recall takes on the sample, and all vectors there are
-compared with it exactly.
+parts, as many as the wanted recall takes on vectors held back from training, and
+all vectors there are compared with it exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SAMPLE_ROWS = 8_000
 _PART_ROWS, _MOST_PARTS = 1_000, 128
 _BLOCK_ROWS = 20_000
 _NEIGHBOURS, _HIDDEN = 10, 64
+#: One in so many vectors of the sample is held back from training.
+_HELD_BACK = 5
 
 
 class Router(NamedTuple):
@@ -85,13 +87,18 @@ def balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, passes: int = 1
 
 
 def fit_router(x: np.ndarray, parts: int, k: int, recall: float, steps: int = 600, seed: int = 0) -> Router:
-    """Learn partitions of the sample, and how many of them hold the wanted share of the nearest ``k``."""
+    """Learn partitions of the sample, and how many of them hold the wanted share of the nearest ``k``.
+
+    The latter is found among vectors held back from training, as most rows of a
+    large table are as new to the network as these.
+    """
     rng = np.random.default_rng(seed)
-    x = np.unique(_unit(x), axis=0)
+    x = rng.permutation(np.unique(_unit(x), axis=0))
+    held, x = x[: len(x) // _HELD_BACK], x[len(x) // _HELD_BACK :]
     size, width = len(x), x.shape[1]
     draw = lambda *shape: rng.normal(0, np.sqrt(2 / shape[0]), shape).astype(np.float32)
     p = [draw(width, _HIDDEN), np.zeros(_HIDDEN, np.float32), draw(_HIDDEN, parts), np.zeros(parts, np.float32)]
-    if parts == 1 or size <= _NEIGHBOURS + k:
+    if parts == 1 or size <= _NEIGHBOURS or len(held) <= k:
         return Router(tuple(p), parts)
     graph = nearest_in_sample(x, _NEIGHBOURS)
     part = balanced_parts(x, graph, parts)
@@ -111,9 +118,10 @@ def fit_router(x: np.ndarray, parts: int, k: int, recall: float, steps: int = 60
             second[i] = 0.99 * second[i] + 0.01 * g**2
             p[i] -= 0.01 * (1 - step / (steps + 1)) * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)
     router = Router(tuple(p), parts)
-    order = router.parts(x)
-    rank = np.argsort(order, axis=1)
-    needed = np.sort(rank[np.arange(size)[:, None], order[graph[:, :k], 0]].ravel())
+    both = np.concatenate([held, x])
+    order = router.parts(both)
+    rank = np.argsort(order[: len(held)], axis=1)
+    needed = np.sort(rank[np.arange(len(held))[:, None], order[nearest_in_sample(both, k)[: len(held)], 0]].ravel())
     return router._replace(probes=int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1)
 
 

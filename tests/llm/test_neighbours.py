@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from alertlens.llm.neighbours import nearest_neighbours
+from alertlens.llm.neighbours import fit_router, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, part int, score string"
 
@@ -31,6 +31,20 @@ def test_recall_on_clustered_and_repeated_vectors(spark):
     assert np.mean([len(set(found[q]) & set(truth[q])) / 5 for q in truth]) >= 0.9
 
 
+def test_searched_parts_suffice_for_unseen_vectors():
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(300, 64))
+    x = (centres[rng.integers(0, 300, 100_000)] + rng.normal(size=(100_000, 64))).astype(np.float32)
+    router = fit_router(x[:8000], 128, 5, 0.97)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit[-1000:] @ unit.T
+    near[np.arange(1000), np.arange(99_000, 100_000)] = -2
+    nearest = np.argpartition(-near, 4, axis=1)[:, :5]
+    homes = router.parts(x)[nearest, 0]
+    searched = router.parts(x[-1000:])[:, : router.probes]
+    assert (homes[:, :, None] == searched[:, None, :]).any(axis=2).mean() >= 0.97
+
+
 def test_odd_vectors_take_no_part(spark):
     good = [[1.0, 0.0], [0.5, 0.5], [2.0, 0.0]]
     bad = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
