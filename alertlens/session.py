@@ -73,6 +73,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new path under the shared folder; Hadoop deletes what is there when the application ends."""
+    path = scratch_path(spark, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
