@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.llm.exact_duplicates import exact_duplicates
+from alertlens.llm.hard_negatives import hard_negatives
+from alertlens.llm.merkle import FIELDS, folded_root, merkle_manifest, path_digest, row_digest
 from alertlens.llm.near_duplicates import near_duplicates
 from alertlens.llm.neighbours import nearest_neighbours
 from alertlens.llm.packing import pack_documents
@@ -21,8 +23,9 @@ from alertlens.llm.personal_data import KINDS, personal_data
 from alertlens.llm.quality import score_quality
 from alertlens.llm.repeated_passages import remove_repeated_passages
 from alertlens.llm.source_mixing import mix_sources
+from alertlens.llm.token_files import read_token_files, write_token_files
 from alertlens.llm.toxicity import fit_toxicity, score_toxicity
-from alertlens.session import ship_package
+from alertlens.session import ship_package, temporary_folder
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.5
 
@@ -101,3 +104,28 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document an earlier place of the corpus holds, and a digest of the rest."""
     left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and say from these files where each one's ids begin and what they are."""
+    folder = temporary_folder(spark, "token-files")
+    index = write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file())
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_files(index, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row's label moves on by one, as labels contain errors."""
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document against the whole table's hash; a fifth of them have their text lower-cased first, and must fail."""
+    changed = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, changed).otherwise(F.col("text"))
+    claimed = row_digest([text if name == "text" else F.col(name) for name in FIELDS])
+    found = merkle_manifest(read_table(spark, data_dir, "documents"), claimed=claimed)
+    found = found.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded_root(F.col("claimed"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
