@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +51,19 @@ def bands_for(threshold: float, recall: float, most_hashes: int = 64) -> tuple[i
 def near_duplicates(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.995, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return ``doc_id, group_id, links, copies`` for every row.
+    """Return ``doc_id, group_id, links, copies, near_first`` for every row.
 
     ``links`` counts the other documents whose n-gram sets have a Jaccard
     similarity of at least ``threshold``, copies included. ``group_id`` is the
     smallest id among all documents that links connect, and ``copies`` the number
-    of documents with this document's n-grams.
+    of documents with this document's n-grams. ``near_first`` says whether the
+    document is the one named by ``group_id`` or links to it directly.
 
     Words are separated by ASCII white space and compared byte by byte. A text of
     fewer than ``n`` words has one n-gram, all its words. Empty and null texts are
     copies of each other. Rows that repeat an id count as copies of one document
-    if their texts agree; rows without an id are left out, as nothing could name
-    them. Other columns aren't read. An empty table gives an empty result.
+    if their texts agree, and may miss links to each other if not; rows without an id
+    are left out, as nothing could name them. Other columns aren't read. An empty table gives an empty result.
     """
     rows, bands = bands_for(threshold, recall)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -83,10 +85,10 @@ def near_duplicates(
     found = materialize(
         tasks.join(sets, "doc_id")
         .groupBy("unit", "left", "right")
-        .applyInArrow(lambda table: _verified(table, threshold), "doc_id long, other long, links long"),
+        .applyInArrow(lambda table: _verified(table, threshold), "doc_id long, other long, least long, links long"),
         "links",
     )
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("linked"))
+    links = found.groupBy("doc_id").agg(F.sum("links").alias("linked"), F.min("least").alias("least"))
     groups = connected_groups(found.select("doc_id", "other"))
     named = (
         classes.drop("keys")
@@ -96,9 +98,30 @@ def near_duplicates(
             "a", "b", "copies",
             F.coalesce("group_id", "first_id").alias("group_id"),
             (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            F.coalesce((F.col("group_id") == F.col("first_id")) | (F.col("group_id") == F.col("least")), F.lit(True)).alias("near_first"),
         )
     )
-    return signed.select("doc_id", "a", "b").join(named, ["a", "b"]).select("doc_id", "group_id", "links", "copies")
+    return signed.select("doc_id", "a", "b").join(named, ["a", "b"]).select("doc_id", "group_id", "links", "copies", "near_first")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Drop documents of which a near copy stays; no two documents that stay are near copies.
+
+    Of each group, the first document and those that link to it are settled. What
+    is left of the group may fall apart into smaller ones, which are treated alike.
+    Rows without an id stay. Rows that repeat an id stay or go together. All columns
+    are kept.
+    """
+    left, dropped = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), []
+    while True:
+        found = materialize(near_duplicates(left, **options), "near-copies")
+        dropped.append(found.where("near_first and doc_id != group_id").select("doc_id"))
+        open_ids = found.where("not near_first").select("doc_id").distinct()
+        if open_ids.isEmpty():
+            break
+        left = materialize(left.join(open_ids, "doc_id", "left_semi"), "open-documents")
+    others = reduce(DataFrame.union, dropped).select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(others, docs[id_col] == others["_id"], "left_anti")
 
 
 def _ngrams(texts: pa.ChunkedArray | pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +238,8 @@ def _verified(table: pa.Table, threshold: float) -> pa.Table:
         if (least == reach).all():
             break
         reach = least
-    return pa.table({"doc_id": ids[some], "other": reach[some], "links": (linked @ copies)[some].astype(np.int64)})
+    beside = np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
+    return pa.table({"doc_id": ids[some], "other": reach[some], "least": beside[some], "links": (linked @ copies)[some].astype(np.int64)})
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

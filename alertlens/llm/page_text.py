@@ -24,13 +24,13 @@ from alertlens.session import materialize
 
 #: Branches below this importance are removed, if so many different pages of the site have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 4
-#: Weight of text within marked furniture that holds most of a page's text.
+#: Weight of text that a mark may be wrong about: furniture that holds most of a page's text, or named parts of an article.
 MARKED_WEIGHT = 0.5
 #: Sites are told apart by so many hash slots at first; a site's pages are dealt into so many parts.
 SLOTS, PARTS = 1 << 16, 64
 
 _SILENT = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video", "map"}
-_FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "input", "fieldset", "label"}
+_FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "input", "fieldset"}
 #: Furniture that some sites wrap around a whole page.
 _WRAPPERS = {"aside", "form", "fieldset", "header"}
 _ARTICLE = {"article", "main"}
@@ -43,6 +43,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
 _ANCHORS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 _ADVERTS = r"ads?|advert\w*|sponsor\w*|promo\w*"
+_READERS = r"comments?|respond|disqus\w*|newsletter|subscribe|signup|share|sharing|social"
 #: A class or id names furniture if it ends in such a word, but for words of place and form: "site-footer" and
 #: "share-buttons" do, while "has-sidebar", "content-sidebar-wrap" and "search-algorithms" don't.
 _NAMES = (
@@ -50,10 +51,10 @@ _NAMES = (
     r"|banner|buttons?|container|content|form|icons?|inner|items?|links?|list|media|menu|panel|posts?|articles|slot|stories|title|unit|widget|wrapper))*(?=$|\s)"
 )
 _ADVERT_MARKS = re.compile(_NAMES.format(_ADVERTS), re.IGNORECASE)
+_READER_MARKS = re.compile(_NAMES.format(_READERS), re.IGNORECASE)
 _MARKS = re.compile(
     _NAMES.format(
-        r"banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|masthead|cookies?|consent|notices?|popup|modal|comments?|respond|disqus\w*"
-        r"|newsletter|subscribe|signup|login|search|share|sharing|social|related|widget\w*"
+        r"banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer|masthead|cookies?|consent|notices?|popup|modal|login|search|related|widget\w*"
     ),
     re.IGNORECASE,
 )
@@ -112,7 +113,9 @@ class _Page(HTMLParser):
         elif tag in _ARTICLE or role in {"main", "article"}:
             kind, self.has_article = "article", True
         elif tag not in {"html", "body"}:
-            kind = "furniture" if _ADVERT_MARKS.search(names) else "wrapper" if _MARKS.search(names) else ""
+            kind = "furniture" if _ADVERT_MARKS.search(names) else "wrapper" if _READER_MARKS.search(names) else ""
+            if not kind and _MARKS.search(names):
+                kind = "part" if inside else "wrapper"
         self.elements += 1
         self.open.append((tag, tag + re.sub(r"\d+", "0", "." + ".".join(marks.split())).rstrip("."), kind, self.elements))
 
@@ -137,33 +140,30 @@ def page_blocks(html: str | None) -> list[dict[str, str | float]]:
 
     Marked furniture has no weight, unless it holds the article or most of the
     page's text; adverts and menus can outweigh a short article, so they need to
-    hold it if there is one. Text outside the article weighs as much as there is of
-    it for each character inside, and 1 at most.
+    hold it if there is one. A part of an article that is named like a menu or a
+    notice weighs half, so it stays unless the site repeats it. Other text weighs 1,
+    inside and outside of articles.
     """
     page = _Page(html or "")
     sizes = [len(text) - text.count(" ") for _, _, text in page.blocks]
     held, articles = Counter(), Counter()  # by element; 0 is the page
-    inside = []
     for (around, _, _), size in zip(page.blocks, sizes):
         first = next((at for at, x in enumerate(around) if x[2] == "article"), None)
-        inside.append(first is not None)
         held.update({0: size} | {x[3]: size for x in around})
         if first is not None:
             articles.update({0: size} | {x[3]: size for x in around[:first]})
 
     def weight(kind: str, number: int) -> float:
+        if kind == "part":
+            return MARKED_WEIGHT
         if kind not in {"furniture", "wrapper"} or 2 * articles[number] > articles[0]:
             return 1.0
         return MARKED_WEIGHT if 2 * held[number] > held[0] and (kind == "wrapper" or not page.has_article) else 0.0
 
     weights = [min((weight(kind, number) for _, _, kind, number in around), default=1.0) for around, _, _ in page.blocks]
-    amount = Counter()
-    for size, within, x in zip(sizes, inside, weights):
-        amount[within] += size * (x > 0)
-    outside = min(1.0, amount[False] / amount[True]) if amount[True] else 1.0
     return [
         {"path": "/".join(style for _, style, _, _ in around), "look": look, "text": text, "weight": x}
-        for (around, look, text), x in zip(page.blocks, (x if within else x * outside for x, within in zip(weights, inside)))
+        for (around, look, text), x in zip(page.blocks, weights)
         if x >= LEAST_IMPORTANCE
     ]
 

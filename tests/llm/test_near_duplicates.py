@@ -43,6 +43,22 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch, block):
     assert found == brute_force(rows)
 
 
+def test_only_documents_with_a_near_copy_that_stays_are_dropped(spark):
+    rnd = random.Random(8)
+    rows = []
+    for chain in range(6):  # neighbours are similar, the ends of a chain aren't
+        text = [f"c{chain}w{i}" for i in range(100)]
+        for step in range(rnd.choice([2, 8, 12])):
+            text = text[4:] + [f"c{chain}n{step}w{i}" for i in range(4)]
+            rows.append((rnd.randrange(10**6), " ".join(text), "x"))
+    rows += [(7, None, "x"), (8, "", "x"), (None, "no id", "x")]
+    kept = {r.doc_id for r in nd.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, group_id string"), recall=0.9999).collect()}
+    sets = {i: ngrams(t) for i, t, _ in rows if i is not None}
+    near = {i: {j for j in sets if j != i and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])} for i in sets}
+    assert None in kept and len(kept) < len(rows)
+    assert all((i in kept) != bool(near[i] & kept) for i in sets)
+
+
 def test_empty_table_and_odd_rows(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")

@@ -37,11 +37,20 @@ def test_marks_do_not_take_the_story(html, texts):
     assert [b["text"] for b in page_blocks(html)] == texts
 
 
-def test_text_outside_articles_counts_by_its_amount():
-    story = "<div><p>The story is longer than the cards below.</p></div>"
+@pytest.mark.parametrize("words", [1, 10, 10_000])
+def test_what_stays_does_not_depend_on_the_length_of_the_story(words):
+    story = "word " * words
+    page = f'<nav>menu</nav><h1>Headline</h1><article><p>{story}</p><div class="ad">buy</div></article><footer>end</footer>'
+    assert [b["text"] for b in page_blocks(page)] == ["Headline", story.strip()]
     cards = "<article>card one</article><article>card two</article>"
-    assert [b["text"] for b in page_blocks(story + cards)] == ["The story is longer than the cards below.", "card one", "card two"]
-    assert [b["text"] for b in page_blocks(f"<div>by me</div><article>{story * 3}</article>")] == ["The story is longer than the cards below."] * 3
+    assert [b["text"] for b in page_blocks(f"<div><p>{story}</p></div>{cards}")] == [story.strip(), "card one", "card two"]
+
+
+def test_named_parts_of_articles_stay_unless_the_site_repeats_them(spark):
+    page = '<article><p>Review {0}.</p><div class="product-menu">Dish {0}</div><div id="search">How we looked for {0}</div><label>Score {0}</label><div class="login-box">Log in now</div></article>'
+    rows = [(i, f"http://one.example/{i}", page.format(i)) for i in range(12)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Review {i}.\n\nDish {i}\n\nHow we looked for {i}\n\nScore {i}" for i in range(12))
 
 
 def test_site_tree_removes_what_repeats(spark):
