@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.llm.exact_duplicates import without_duplicates
-from alertlens.llm.near_duplicates import near_duplicates
+from alertlens.llm.near_duplicates import without_near_duplicates
 from alertlens.llm.packing import pack_documents
 from alertlens.llm.queries import TOXIC_FROM, read_table, tokenizer_file
 from alertlens.llm.source_mixing import mixed_documents
@@ -34,9 +34,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and documents without an id."""
-    others = near_duplicates(docs).where("doc_id != group_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_id"], "left_anti")
+    """Keep one of several near copies: a document goes only if one that is similar to it stays."""
+    return without_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
