@@ -118,16 +118,6 @@ def floor_day(ts: Column) -> Column:
     return F.date_trunc("day", ts)
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Fractional seconds from ``earlier`` to ``later``."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Fractional days from ``earlier`` to ``later``; negative for the past."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(86_400_000_000.0)
-
-
 def epoch_number_to_ts(v: Column) -> Column:
     """A JSON number of epoch seconds (variant) to a timestamp; NULL when not a number."""
     t = json_type(v)

@@ -18,28 +18,42 @@ from alertlens.sources import reputation as rep
 from alertlens.sources import alerts as al
 from alertlens.sources import incidents as inc
 from alertlens.sources.raw import landed_version, read_table
-from alertlens.session import materialize
+from alertlens.session import materialize, temporary_folder
+from alertlens.plans.store import Store
 
 _STAGES: dict[tuple, DataFrame] = {}
 
 
-def staged(spark: SparkSession, data_dir: str, label: str, build) -> DataFrame:
+_STORES: dict[tuple, Store] = {}
+
+
+def store(spark: SparkSession, data_dir: str) -> Store:
+    """The session's store for the present state of a data folder."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), landed_version(spark, data_dir))
+    if key not in _STORES:
+        _STORES[key] = Store(spark, temporary_folder(spark, "store"))
+    return _STORES[key]
+
+
+def staged(spark: SparkSession, data_dir: str, label: str, build, write: bool = True) -> DataFrame:
     """Build a shared intermediate once per session and state of the data folder,
     write it under the shared folder, and read it back.
 
     Writing cuts the lineage (an executor lost later recomputes from the
     written table, not from the raw exports) and lets every job that needs
-    the intermediate scan it instead of re-deriving it.
+    the intermediate scan it instead of re-deriving it. Without ``write``, what
+    ``build`` returns is such a table already.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), landed_version(spark, data_dir), label)
     if key not in _STAGES:
-        _STAGES[key] = materialize(build(), f"stage-{label}")
+        _STAGES[key] = materialize(build(), f"stage-{label}") if write else build()
     return _STAGES[key]
 
 
 def forget_stages() -> None:
     """Build the shared intermediates anew from now on."""
     _STAGES.clear()
+    _STORES.clear()
 
 
 def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False, raw: DataFrame | None = None) -> DataFrame:
@@ -49,17 +63,26 @@ def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False, raw: Data
         return al.stored_alerts(al.parse_alert_exports(raw), keep_raw=keep_raw)
     return staged(
         spark, data_dir, "alerts",
-        lambda: al.stored_alerts(al.parse_alert_exports(read_table(spark, data_dir, "alert_exports"))),
+        lambda: store(spark, data_dir).load_alerts(read_table(spark, data_dir, "alert_exports")), write=False,
     )
 
 
-def incidents(spark: SparkSession, data_dir: str, keep_related: bool = True, pages: DataFrame | None = None) -> DataFrame:
-    pages = pages if pages is not None else read_table(spark, data_dir, "incident_pages")
-    return inc.load_incidents(pages, keep_related=keep_related)
+def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored incidents: one per number."""
+    return staged(
+        spark, data_dir, "incidents",
+        lambda: store(spark, data_dir).load_incidents(read_table(spark, data_dir, "incident_pages")), write=False,
+    )
+
 
+def tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tickets, derived from the stored incidents."""
 
-def tickets(spark: SparkSession, data_dir: str, pages: DataFrame | None = None) -> DataFrame:
-    return inc.derive_tickets(incidents(spark, data_dir, pages=pages))
+    def build() -> DataFrame:
+        incidents(spark, data_dir)
+        return store(spark, data_dir).load_tickets()
+
+    return staged(spark, data_dir, "tickets", build, write=False)
 
 
 def domain_alerts(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
@@ -117,12 +140,17 @@ def host_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.screen_hosts(domain_alerts(spark, data_dir))
 
 
-def domain_parts(spark: SparkSession, data_dir: str, include_private: bool = False) -> DataFrame:
+def domain_parts(spark: SparkSession, data_dir: str, include_private: bool = False, with_blocklist: bool = False) -> DataFrame:
+    """Parts of all valid alerted names, and of blocklisted ones if wanted."""
+
     def build():
-        valid = host_classes(spark, data_dir).where(F.col("host_class") == "valid")
+        names = domain_alerts(spark, data_dir).select("name")
+        if with_blocklist:
+            names = names.union(blocklist_names(spark, data_dir).select("name"))
+        valid = hosts.screen_hosts(names).where(F.col("host_class") == "valid")
         return hosts.split_domain_parts(valid, read_table(spark, data_dir, "suffix_rules"), include_private)
 
-    return staged(spark, data_dir, f"parts_{include_private}", build)
+    return staged(spark, data_dir, f"parts_{include_private}_{with_blocklist}", build)
 
 
 def blocklist_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +162,7 @@ def domain_table(spark: SparkSession, data_dir: str, with_blocklist: bool = True
         domain_alerts(spark, data_dir),
         domain_tickets(spark, data_dir),
         blocklist_names(spark, data_dir) if with_blocklist else None,
-        domain_parts(spark, data_dir),
+        domain_parts(spark, data_dir, with_blocklist=with_blocklist),
         enrichment_status(spark, data_dir),
     )
 

@@ -12,7 +12,8 @@ from alertlens.operators import reports as rp
 from alertlens.operators import signals
 from alertlens.operators.domain_table import TICKET_LIST
 from alertlens.plans import inputs
-from alertlens.session import scratch_path, shared_dir
+from alertlens.plans.store import Store
+from alertlens.session import scratch_path, shared_dir, temporary_folder
 from alertlens.sources import alerts as al
 from alertlens.sources import blocklist as bl
 from alertlens.sources import incidents as inc
@@ -25,13 +26,14 @@ from alertlens.sources.store import VersionedTable, upsert_merge
 
 
 def load_alert_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts, one per sha, with date, host list and export error."""
+    """Store the landed alerts, one per sha, with date, host list and export error; set aside other rows."""
     return inputs.alerts(spark, data_dir)
 
 
 def alert_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed alert rows set aside, with the reason."""
-    return al.quarantined_alerts(al.parse_alert_exports(read_table(spark, data_dir, "alert_exports")))
+    """Landed alert rows that the load set aside, with the reason."""
+    inputs.alerts(spark, data_dir)
+    return inputs.store(spark, data_dir).rejected_alerts.read().drop("digest")
 
 
 def valid_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def alert_month_slices(
 
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.incidents(spark, data_dir, keep_related=False)
+    """Store the fetched incidents, one per number."""
+    return inputs.incidents(spark, data_dir).drop("related_alerts")
 
 
 def incident_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,7 @@ def incident_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tickets that follow from the stored incidents, replacing those of the same id."""
     return inputs.tickets(spark, data_dir)
 
 
@@ -71,7 +75,10 @@ def valid_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.domain_alerts(spark, data_dir)
+    """Give each host its alerts, and merge them into the stored domain table."""
+    found = inputs.domain_alerts(spark, data_dir)
+    inputs.store(spark, data_dir).merge_domains(dom.domain_alert_lists(found))
+    return found
 
 
 def tickets_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,10 @@ def parse_blocklist_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def load_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bl.load_blocklist(read_table(spark, data_dir, "blocklist_feed"), inputs.domain_alerts(spark, data_dir))
+    """Add the blocklisted names to the stored domain table; tell which are new."""
+    feed = read_table(spark, data_dir, "blocklist_feed")
+    inputs.store(spark, data_dir).load_indicators(feed)
+    return bl.load_blocklist(feed, inputs.domain_alerts(spark, data_dir))
 
 
 def build_domain_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +159,28 @@ def build_domain_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.enrichment_status(spark, data_dir)
+    """Judge each looked-up name's replies, and record status and error in the stored domain table."""
+    found = inputs.enrichment_status(spark, data_dir)
+    batch = found.select("name", F.col("status").alias("enrichment_status"), F.col("error_code").alias("enrichment_error"))
+    inputs.store(spark, data_dir).merge_domains(batch)
+    return found
 
 
 def sanitize_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.sanitize_json_keys(read_table(spark, data_dir, "reputation_responses"))
 
 
+def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.staged(
+        spark, data_dir, "reports", lambda: rep.assemble_reports(inputs.replies(spark, data_dir), inputs.enrichment_status(spark, data_dir))
+    )
+
+
 def assemble_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.assemble_reports(inputs.replies(spark, data_dir), inputs.enrichment_status(spark, data_dir))
+    """Fold each name's replies into one report, and attach it to the stored domain table."""
+    found = reports(spark, data_dir)
+    inputs.store(spark, data_dir).merge_domains(found.select("name", "report"))
+    return found
 
 
 def relation_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,12 +295,13 @@ def soc_alert_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_incidents(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-05 00:00:00") -> DataFrame:
-    """Incidents a fetch made at or after ``cutoff`` adds to the store built from earlier fetches."""
+    """Store the fetches made before ``cutoff``, extend the store by the later ones, and return what these added."""
     pages = read_table(spark, data_dir, "incident_pages")
-    mark = F.to_timestamp(F.lit(cutoff))
-    stored = inc.load_incidents(pages.where(F.col("fetched_at") < mark))
-    incoming = inc.load_incidents(pages.where(F.col("fetched_at") >= mark))
-    return inc.incremental_incidents(stored, incoming).select("number", "created_at", "severity")
+    later = F.col("fetched_at") >= F.to_timestamp(F.lit(cutoff))
+    store = Store(spark, temporary_folder(spark, "incidents"))
+    store.load_incidents(pages.where(~later))
+    store.extend_incidents(pages.where(later))
+    return store.incidents.read().where(later).select("number", "created_at", "severity")
 
 
 def incremental_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,8 +197,20 @@ def transform_features(spark: SparkSession, data_dir: str, names: DataFrame | No
 
 
 def score_domains(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
-    """Probability, verdict and log-odds of every 'ok' domain, or of those in ``names``, with the held-out best-F1 threshold."""
-    return _scored(spark, train_model(spark, data_dir), transform_features(spark, data_dir, names))
+    """Probability, verdict and log-odds of every 'ok' domain, or of those in ``names``, with the held-out best-F1 threshold.
+
+    Scores of all domains go to the store's predictions, where they replace earlier ones.
+    """
+    scored = _scored(spark, train_model(spark, data_dir), transform_features(spark, data_dir, names))
+    if names is not None:
+        return scored
+
+    def build() -> DataFrame:
+        predictions = inputs.store(spark, data_dir).predictions
+        predictions.upsert(scored.select("name", "score", "verdict", "log_odds", "threshold"))
+        return predictions.read()
+
+    return inputs.staged(spark, data_dir, "predictions", build, write=False)
 
 
 def score_stored_features(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:

@@ -1,22 +1,28 @@
-"""Keyed tables on Parquet: versioned writes and upserts.
+"""Tables on Parquet that later loads extend.
 
-Parquet has no MERGE, and a path cannot be overwritten while it is read, so
-every write goes to a new version folder and readers take the newest
-complete one (a folder with the writer's ``_SUCCESS`` marker). Readers thus
-see the old or the new version, never a mix. One writer per table is assumed.
+Growing tables are divided by a hash of their key: ``KeyedTable`` only gains rows,
+``ReplacedTable`` rewrites the parts that a load touches. ``VersionedTable`` is for
+tables that are rewritten as a whole: each write goes to a new version folder, and
+readers take the newest complete one (a folder with the writer's ``_SUCCESS``
+marker), so they see the old or the new version, never a mix.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlens.session import materialize
 from alertlens.sources.alerts import first_per_key
 
 VERSION_PREFIX = "version="
 
 
 class VersionedTable:
+    """A table whose every write is a new complete version. One writer at a time is assumed."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,22 +68,86 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
-def insert_if_absent(target: DataFrame | None, incoming: DataFrame, key: list[str], order: list) -> DataFrame:
-    """Unique-key append: keep every stored row, add incoming rows whose key is new.
+class KeyedTable:
+    """Rows that are stored once per key, the first writer winning.
 
-    Within the incoming batch the first row in ``order`` wins.
+    The table is bucketed by its key, so neither a load that looks for stored keys
+    nor a join on the key shuffles what is stored. The number of buckets is part of
+    the path, as files of another number wouldn't fit in.
     """
-    fresh = first_per_key(incoming, key, order)
-    if target is None:
-        return fresh
-    new = fresh.join(target.select(*key), key, "left_anti")
-    return target.unionByName(new.select(*target.columns))
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int | None = None):
+        self.spark, self.key = spark, key
+        path, buckets = _divided(spark, root, "buckets", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.name = f"alertlens_{hashlib.md5(path.encode()).hexdigest()}"
+        # The catalog may forget the table when the session ends; its files stay.
+        spark.sql(
+            f"create table if not exists {self.name} ({schema}) using parquet "
+            f"clustered by ({key}) sorted by ({key}) into {buckets} buckets location '{path}'"
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def missing(self, incoming: DataFrame) -> DataFrame:
+        """Rows of ``incoming`` whose keys aren't stored."""
+        return incoming.join(self.read().select(self.key), self.key, "left_anti")
+
+    def insert_if_absent(self, incoming: DataFrame, order: list) -> None:
+        """Add the first row in ``order`` of each key that isn't stored yet; never change stored rows.
+
+        A load that stopped halfway can be repeated: it adds what is missing.
+        """
+        new = self.missing(first_per_key(incoming, [self.key], order))
+        new.select(self.read().columns).write.insertInto(self.name)
 
 
-def upsert_replace(target: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Replace whole rows on a key match and insert the rest."""
-    kept = target.join(incoming.select(*key), key, "left_anti")
-    return kept.unionByName(incoming, allowMissingColumns=True)
+class ReplacedTable:
+    """Rows that later ones with the same key replace.
+
+    The table is partitioned by a hash of the key, and a load only rewrites the
+    partitions that its keys fall into. One writer at a time is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, parts: int = 64):
+        self.spark, self.key, self.schema = spark, key, schema
+        self.path, self.parts = _divided(spark, root, "parts", parts)
+
+    def exists(self) -> bool:
+        return any(_folders(self.spark, self.path))
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("part")
+
+    def _stored(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], f"{self.schema}, part int")
+        return self.spark.read.schema(f"{self.schema}, part int").parquet(self.path)
+
+    def upsert(self, incoming: DataFrame) -> None:
+        """Replace whole rows on a key match and insert the rest. ``incoming`` has one row per key."""
+        part = F.pmod(F.hash(self.key), F.lit(self.parts)).cast("int")
+        rows = materialize(incoming.withColumn("part", part), "upsert")
+        if self.exists():
+            touched = [r["part"] for r in rows.select("part").distinct().collect()]  # at most as many as there are parts
+            stored = self._stored().where(F.col("part").isin(touched))
+            # The partitions can't be read while they are replaced.
+            rows = materialize(stored.join(rows.select(self.key), self.key, "left_anti").unionByName(rows), "upsert")
+        rows.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
+
+
+def _divided(spark: SparkSession, root: str, label: str, wanted: int) -> tuple[str, int]:
+    """The folder under ``root`` that says into how many parts the table is divided, and this number."""
+    for name in _folders(spark, root):
+        if name.startswith(f"{label}-"):
+            return f"{root.rstrip('/')}/{name}", int(name.rsplit("-", 1)[1])
+    return f"{root.rstrip('/')}/{label}-{wanted}", wanted
 
 
 def upsert_merge(target: DataFrame, incoming: DataFrame, key: list[str], defaults: dict | None = None) -> DataFrame:
