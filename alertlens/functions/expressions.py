@@ -70,6 +70,11 @@ def variant_string(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(v, path, "string"))
 
 
+def number(v: Column) -> Column:
+    """A variant that is a JSON number, as double; NULL for anything else."""
+    return F.when(json_type(v).isin("integer", "double"), F.try_variant_get(v, "$", "double"))
+
+
 def is_json_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

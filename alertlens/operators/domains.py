@@ -104,12 +104,12 @@ def labelled_domains(domain_alerts_df: DataFrame, domain_tickets_df: DataFrame)
 
 
 def domain_freshness(domain_alerts_df: DataFrame, max_hours: int = 72, max_alerts: int = 10) -> DataFrame:
-    """Hours and alerts left before a domain's alert history counts as old."""
+    """Hours and alerts left before a domain's alert history counts as old; no hours nor age without any date."""
     agg = domain_alerts_df.groupBy("name").agg(
         F.min("date").alias("first_seen"), F.max("date").alias("last_seen"), F.count(F.lit(1)).alias("n_alerts")
     )
     span_hours = F.floor((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(3_600_000_000))
-    hours_left = F.greatest(F.lit(max_hours) - span_hours, F.lit(0)).cast("bigint")
+    hours_left = F.when(span_hours.isNotNull(), F.greatest(F.lit(max_hours) - span_hours, F.lit(0))).cast("bigint")
     return agg.select(
         "name",
         "first_seen",
@@ -117,7 +117,7 @@ def domain_freshness(domain_alerts_df: DataFrame, max_hours: int = 72, max_alert
         F.col("n_alerts").cast("bigint").alias("n_alerts"),
         hours_left.alias("hours_left"),
         F.greatest(F.lit(max_alerts) - F.col("n_alerts"), F.lit(0)).cast("bigint").alias("alerts_left"),
-        F.when(hours_left == 0, F.lit("old")).otherwise(F.lit("fresh")).alias("age"),
+        F.when(hours_left == 0, F.lit("old")).when(hours_left > 0, F.lit("fresh")).alias("age"),
     )
 
 

@@ -49,6 +49,28 @@ def best_f1_threshold(curve: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(values: DataFrame) -> DataFrame:
+    """Compare each feature between old and new domains: how many values it has, how many lack, and how far they lie apart.
+
+    ``values`` has ``feature, stat, value`` and ``is_new``. The distance is that of
+    Kolmogorov and Smirnov: the greatest difference between the shares of values up
+    to any number.
+    """
+    keys = ["feature", "stat"]
+    n = lambda new, what: F.count_if((F.col("is_new") == new) & what)
+    present, anything = F.col("value").isNotNull(), F.lit(True)
+    totals = values.groupBy(*keys).agg(
+        n(False, present).alias("n_old"), n(True, present).alias("n_new"), n(False, anything).alias("_old"), n(True, anything).alias("_new")
+    )
+    per_value = values.where(present).groupBy(*keys, "value").agg(n(False, anything).alias("old"), n(True, anything).alias("new"))
+    shares = running_sums(per_value, ["value"], ["old", "new"], keys=keys).join(totals.where("n_old > 0 and n_new > 0"), keys)
+    apart = shares.groupBy(*keys).agg(F.max(F.abs(F.col("cum_old") / F.col("n_old") - F.col("cum_new") / F.col("n_new"))).alias("distance"))
+    lacking = lambda some, rows: F.when(F.col(rows) > 0, 1 - F.col(some) / F.col(rows))
+    return totals.join(apart, keys, "left").select(
+        *keys, "n_old", "n_new", lacking("n_old", "_old").alias("null_old"), lacking("n_new", "_new").alias("null_new"), "distance"
+    )
+
+
 def confusion_matrix(scored: DataFrame, t: float = 0.5) -> DataFrame:
     """Counts of hard predictions ``score > t`` against the labels."""
     pred = F.col("score") > F.lit(t)

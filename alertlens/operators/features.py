@@ -146,6 +146,25 @@ def time_deltas(domain_attrs: DataFrame, first_alerts: DataFrame) -> DataFrame:
     return rows.select("name", "_f.feature", "_f.delta_days")
 
 
+def domain_report_numbers(domain_attrs: DataFrame) -> DataFrame:
+    """Engine votes, reputation and popularity ranks of each domain's own report: ``(name, feature, value)``.
+
+    Every domain has a row for every ranking that ranks any of them; what is missing
+    or not a number is NULL. The number of rankings is small, whatever the number of domains.
+    """
+    prefix = "vt.domain.data.attributes."
+    ranks = F.try_variant_get(F.col("attributes"), "$.popularity_ranks", "map<string, variant>")
+    held = domain_attrs.select("name", "attributes", F.coalesce(ranks, F.create_map().cast("map<string, variant>")).alias("_ranks"))
+    lists = held.select(F.explode(F.map_keys("_ranks")).alias("list")).agg(F.array_sort(F.collect_set("list")).alias("_lists"))
+    fixed = [F.struct(F.lit(prefix + a).alias("feature"), _number(a).alias("value")) for a in [f"last_analysis_stats.{s}" for s in VOTE_STATS] + ["reputation"]]
+    rank = F.variant_get(F.try_element_at("_ranks", F.col("list")), "$.rank", "variant")
+    value = F.when(_is_number(rank), F.try_variant_get(rank, "$", "double"))
+    ranked = held.crossJoin(F.broadcast(lists)).select("name", "_ranks", F.explode("_lists").alias("list"))
+    return held.select("name", F.explode(F.array(*fixed)).alias("_f")).select("name", "_f.feature", "_f.value").unionByName(
+        ranked.select("name", F.concat(F.lit(prefix + "popularity_ranks."), "list", F.lit(".rank")).alias("feature"), value.alias("value"))
+    )
+
+
 def one_hot_tokens(domain_attrs: DataFrame, parts: DataFrame, pit_items: DataFrame, domains: DataFrame) -> DataFrame:
     """Present-value tokens ``group_value`` per domain, one row per distinct (name, token)."""
     names = domains.select("name")

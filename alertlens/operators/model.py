@@ -52,6 +52,16 @@ def stratified_split(labelled: DataFrame, test: float = 0.2, seed: int = 42) ->
     )
 
 
+def held_back(split: DataFrame, share: float = 0.15, seed: int = 42) -> DataFrame:
+    """Mark a part of the training rows of each label, to tell when boosting should end.
+
+    With too few rows of a label to spare any, none are marked.
+    """
+    train = split.where(F.col("split") == "train").withColumnRenamed("label", "ticket_label").drop("split")
+    parts = stratified_split(train, share, seed + 1)
+    return parts.select("name", (F.col("split") == "test").alias("held_back"))
+
+
 def class_weights(split: DataFrame) -> DataFrame:
     """Class balance of the training rows and the positive weight n_neg / n_pos."""
     train = split.where(F.col("split") == "train")
@@ -68,26 +78,28 @@ def class_weights(split: DataFrame) -> DataFrame:
 class FeatureInputs:
     """The long per-domain inputs of the feature build, for one set of domains."""
 
-    def __init__(self, stats: DataFrame, deltas: DataFrame, tokens: DataFrame):
+    def __init__(self, stats: DataFrame, deltas: DataFrame, tokens: DataFrame, numbers: DataFrame):
         self.stats = stats  # (name, feature, n, mean, std)
         self.deltas = deltas  # (name, feature, delta_days)
         self.tokens = tokens  # (name, group, value, token)
+        self.numbers = numbers  # (name, feature, value)
 
     def restrict(self, names: DataFrame) -> "FeatureInputs":
         return FeatureInputs(
             self.stats.join(names, "name", "left_semi"),
             self.deltas.join(names, "name", "left_semi"),
             self.tokens.join(names, "name", "left_semi"),
+            self.numbers.join(names, "name", "left_semi"),
         )
 
 
 def numeric_values(inputs: FeatureInputs, kept: DataFrame) -> DataFrame:
-    """(name, fname, value) of kept statistics and of domain date offsets."""
+    """(name, fname, value) of kept statistics, domain date offsets and the numbers of the domain's own report."""
     stats = fe.stats_long(inputs.stats.join(kept.select("feature"), "feature", "left_semi")).select(
         "name", F.concat_ws(".", "feature", "stat").alias("fname"), "value"
     )
     deltas = inputs.deltas.select("name", F.col("feature").alias("fname"), F.col("delta_days").alias("value"))
-    return stats.unionByName(deltas)
+    return stats.unionByName(deltas).unionByName(inputs.numbers.withColumnRenamed("feature", "fname"))
 
 
 # ---------------------------------------------------------------- SVD
@@ -170,13 +182,15 @@ def transform_features(state: dict[str, DataFrame], inputs: FeatureInputs, domai
     order = state["order"]
     n_features = order.count()
     indexed = allv.join(order, "fname").where(F.col("value").isNotNull())
-    per_name = indexed.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("_m"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(max(n_features - 1, 0))),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(MISSING)),
-    )
+    known = F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"), "value")))
+    per_name = indexed.groupBy("name").agg(known.alias("_known"))
+    missing = lambda n: F.array_repeat(F.lit(MISSING), n.cast("int"))
+    # Known values in order, each after as many missing ones as it skips.
+    before = lambda i: F.when(i > 0, F.element_at("_known", F.greatest(i, F.lit(1)))["idx"]).otherwise(-1)
+    upto_last = F.flatten(F.transform("_known", lambda x, i: F.concat(missing(x["idx"] - before(i) - 1), F.array(x["value"]))))
+    dense = F.concat(upto_last, missing(F.lit(n_features) - F.size(upto_last)))
     base = domains.select("name").distinct().join(per_name, "name", "left")
-    return base.select("name", array_to_vector(F.when(F.col("_m").isNull(), F.array_repeat(F.lit(MISSING), n_features)).otherwise(dense)).alias("features"))
+    return base.select("name", array_to_vector(F.coalesce(dense, missing(F.lit(n_features)))).alias("features"))
 
 
 def stored_features(names: list[str], stored: DataFrame) -> DataFrame:
@@ -208,13 +222,20 @@ def load_state(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def train(featured: DataFrame, pos_weight: float, seed: int = 42, params: dict | None = None) -> GBTClassificationModel:
-    """Boosted trees with logistic loss; positive rows weighted by ``pos_weight``."""
+    """Boosted trees with logistic loss; positive rows weighted by ``pos_weight``.
+
+    If there is a column ``held_back``, its true rows first judge a model of the others:
+    boosting all rows then ends after the round that gave these the lowest loss.
+    """
     p = dict(TREE_PARAMS)
     p.update(params or {})
     data = featured.withColumn(
         "weight", F.when(F.col("label") == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0))
     ).withColumn("label", F.col("label").cast("double"))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=seed, **p)
+    if "held_back" in data.columns:
+        losses = gbt.fit(data.where("not held_back")).evaluateEachIteration(data.where("held_back"))
+        gbt = gbt.setMaxIter(int(np.argmin(losses)) + 1)
     return gbt.fit(data)
 
 

@@ -125,6 +125,11 @@ def enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir, "status", lambda: rep.classify_enrichment(replies(spark, data_dir)))
 
 
+def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reputation report per name with a usable domain reply."""
+    return staged(spark, data_dir, "reports", lambda: rep.assemble_reports(replies(spark, data_dir), enrichment_status(spark, data_dir)))
+
+
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir, "items", lambda: rep.relation_items(replies(spark, data_dir)))
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlens.functions.expressions import number, variant_string
+from alertlens.operators import analyst as an
 from alertlens.operators import domains as dom
 from alertlens.operators import enrichment as enr
 from alertlens.operators import evidence as ev
+from alertlens.operators import networks as nw
 from alertlens.operators import reports as rp
 from alertlens.operators import signals
 from alertlens.operators.domain_table import TICKET_LIST
@@ -123,6 +126,50 @@ def indicator_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.indicator_sightings(feed, inputs.alerts(spark, data_dir))
 
 
+def ticket_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticketed domain and customer: is the customer covered, and did the traffic go on after the first ticket?"""
+    raw = inputs.alerts(spark, data_dir, keep_raw=True)
+    alerts = raw.select("sha", "customer", variant_string(F.try_parse_json("_raw"), "$.src_ip").alias("src_ip"))
+    tickets = inputs.domain_tickets(spark, data_dir)
+    return an.ticket_exposure(inputs.domain_alerts(spark, data_dir), dom.distinct_tickets(tickets), tickets, alerts)
+
+
+def ticket_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets that report the same alerts, grouped into cases."""
+    return nw.ticket_cases(inputs.tickets(spark, data_dir))
+
+
+def address_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who else was at the addresses of each domain before its first alert."""
+    tickets = dom.distinct_tickets(inputs.domain_tickets(spark, data_dir))
+    return nw.address_neighbours(inputs.items(spark, data_dir), inputs.labelled(spark, data_dir), tickets)
+
+
+def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted domains whose names imitate better ranked ones."""
+    ranks = F.map_values(F.try_variant_get(F.col("attributes"), "$.popularity_ranks", "map<string, variant>"))
+    best = F.array_min(F.transform(ranks, lambda r: number(F.variant_get(r, "$.rank", "variant"))))
+    ranked = enr.domain_reply_attributes(inputs.replies(spark, data_dir)).select("name", best.alias("rank"))
+    alerted = inputs.labelled(spark, data_dir).select("name", F.lit(True).alias("alerted"))
+    lower = F.translate("domain", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    names = inputs.domain_table(spark, data_dir).select("name", lower.alias("domain")).where("domain != ''")
+    domains = names.join(ranked, "name", "left").join(alerted, "name", "left").groupBy("domain").agg(
+        F.min("rank").alias("rank"), F.coalesce(F.max("alerted"), F.lit(False)).alias("alerted")
+    )
+    return nw.lookalike_domains(domains)
+
+
+def domain_refresh(
+    spark: SparkSession, data_dir: str, alerts_since: str = "2024-06-01 00:00:00", incidents_since: str = "2024-07-05 00:00:00"
+) -> DataFrame:
+    """Store what landed before these times, load the rest, and return the labelled domains that this changed."""
+    raw, pages = read_table(spark, data_dir, "alert_exports"), read_table(spark, data_dir, "incident_pages")
+    late_alert, late_page = F.col("_time") >= F.to_timestamp(F.lit(alerts_since)), F.col("fetched_at") >= F.to_timestamp(F.lit(incidents_since))
+    store = Store(spark, temporary_folder(spark, "refresh"))
+    store.refresh_labelled(raw.where(~late_alert), pages.where(~late_page))
+    return store.refresh_labelled(raw.where(late_alert), pages.where(late_page))
+
+
 def soc_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "socs").select("soc", "customers")
 
@@ -170,15 +217,9 @@ def sanitize_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.sanitize_json_keys(read_table(spark, data_dir, "reputation_responses"))
 
 
-def reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.staged(
-        spark, data_dir, "reports", lambda: rep.assemble_reports(inputs.replies(spark, data_dir), inputs.enrichment_status(spark, data_dir))
-    )
-
-
 def assemble_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each name's replies into one report, and attach it to the stored domain table."""
-    found = reports(spark, data_dir)
+    found = inputs.reports(spark, data_dir)
     inputs.store(spark, data_dir).merge_domains(found.select("name", "report"))
     return found
 

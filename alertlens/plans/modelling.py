@@ -8,20 +8,25 @@ session reuse the folder for the same inputs instead of retraining.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alertlens.operators import analyst as an
+from alertlens.operators import domains as dom
 from alertlens.operators import enrichment as enr
 from alertlens.operators import evaluate as ev
 from alertlens.operators import features as fe
 from alertlens.operators import model as mdl
 from alertlens.plans import inputs
-from alertlens.sources.raw import landed_version
-from alertlens.session import scratch_path
+from alertlens.sources.raw import landed_version, read_table
+from alertlens.session import materialize, scratch_path
 
 SEED = 42
+#: Boosting rounds of the monthly models, which have few rows to spare for choosing them.
+WALK_ROUNDS = 15
 
 # Feature categories of the explanation chart, in match order: the first
 # (substring, category) pair whose substring a feature name contains wins.
@@ -55,7 +60,10 @@ def ok_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lab = inputs.labelled(spark, data_dir).where(F.col("alert_first_date").isNotNull())
     pit = inputs.point_in_time(spark, data_dir)
-    return fe.relation_stats(pit, lab), fe.relation_time_stats(pit, lab)
+    return (
+        inputs.staged(spark, data_dir, "relation_stats", lambda: fe.relation_stats(pit, lab)),
+        inputs.staged(spark, data_dir, "relation_time_stats", lambda: fe.relation_time_stats(pit, lab)),
+    )
 
 
 def feature_inputs(spark: SparkSession, data_dir: str) -> mdl.FeatureInputs:
@@ -63,8 +71,54 @@ def feature_inputs(spark: SparkSession, data_dir: str) -> mdl.FeatureInputs:
     ok = ok_domains(spark, data_dir)
     attrs = enr.domain_reply_attributes(inputs.replies(spark, data_dir)).join(ok.select("name"), "name", "left_semi")
     deltas = fe.time_deltas(attrs, ok)
-    tokens = fe.one_hot_tokens(attrs, inputs.domain_parts(spark, data_dir), inputs.point_in_time(spark, data_dir), ok)
-    return mdl.FeatureInputs(stats.unionByName(time_stats), deltas, tokens)
+    tokens = inputs.staged(
+        spark, data_dir, "tokens", lambda: fe.one_hot_tokens(attrs, inputs.domain_parts(spark, data_dir), inputs.point_in_time(spark, data_dir), ok)
+    )
+    numbers = inputs.staged(spark, data_dir, "report_numbers", lambda: fe.domain_report_numbers(attrs))
+    return mdl.FeatureInputs(stats.unionByName(time_stats), deltas, tokens, numbers)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, since: str = "2024-06-01 00:00:00") -> DataFrame:
+    """How far each feature of domains first alerted ``since`` lies from that of earlier ones."""
+    fin = feature_inputs(spark, data_dir)
+    single = fin.deltas.withColumnRenamed("delta_days", "value").unionByName(fin.numbers).withColumn("stat", F.lit("value"))
+    values = fe.stats_long(fin.stats).unionByName(single).withColumn("value", F.round("value", 6))
+    is_new = (F.col("alert_first_date") >= F.to_timestamp(F.lit(since))).alias("is_new")
+    return ev.feature_drift(values.join(inputs.labelled(spark, data_dir).select("name", is_new).where("is_new is not null"), "name"))
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Train on the domains first alerted before each month, with what was known then, and test on those of the month."""
+    month = F.date_format("alert_first_date", "yyyy-MM").alias("month")
+    ticketed = dom.distinct_tickets(inputs.domain_tickets(spark, data_dir)).groupBy("name").agg(F.min("date").alias("ticketed_at"))
+    known = inputs.labelled(spark, data_dir).where("alert_first_date is not null").select("name", "ticket_label", month).join(ticketed, "name", "left")
+    known = materialize(known, "first-months")
+    months = sorted(r["month"] for r in known.select("month").distinct().collect())[1:]  # one model for each
+    fin, counts, scored = feature_inputs(spark, data_dir), [], []
+    for m in months:
+        before = F.coalesce(F.col("ticketed_at") < F.to_timestamp(F.lit(f"{m}-01 00:00:00")), F.lit(False))
+        is_test = F.col("month") == m
+        label = F.when(is_test, F.col("ticket_label")).otherwise(before.cast("int"))
+        rows = known.where(F.col("month") <= m).select("name", label.alias("label"), F.when(is_test, "test").otherwise("train").alias("split"))
+        n = lambda split, label: F.count_if((F.col("split") == split) & (F.col("label") >= label))
+        count = rows.agg(n("train", 0), n("train", 1), n("test", 0), n("test", 1)).first()
+        counts.append((m, *count))
+        if 0 < count[1] < count[0] and count[3]:
+            part = fin.restrict(rows.where("split = 'train'").select("name"))
+            state = {k: materialize(v, f"state-{k}") for k, v in mdl.fit_features(part).items()}
+            featured = materialize(mdl.transform_features(state, fin, rows).join(rows, "name"), "featured")
+            model = mdl.train(featured.where("split = 'train'"), (count[0] - count[1]) / count[1], seed, {"maxIter": WALK_ROUNDS})
+            scored.append(mdl.score(model, featured.where("split = 'test'")).select(F.lit(m).alias("month"), "label", "score"))
+    found = spark.createDataFrame(counts, "month string, n_train bigint, train_positives bigint, n_test bigint, test_positives bigint")
+    if not scored:
+        return found.withColumn("pr_auc", F.lit(None).cast("double"))
+    curve = ev.pr_curve(materialize(reduce(DataFrame.union, scored), "scored"), keys=["month"])
+    return found.join(ev.pr_auc(curve, keys=["month"]), "month", "left")
+
+
+def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operations centre's domains without a ticket, the most suspicious first."""
+    return an.triage_queue(read_table(spark, data_dir, "socs"), inputs.domain_alerts(spark, data_dir), inputs.labelled(spark, data_dir), score_domains(spark, data_dir))
 
 
 def relation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +135,11 @@ def time_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.time_deltas(attrs, ok)
 
 
+def domain_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engine votes, reputation and popularity ranks of each domain's own report."""
+    return feature_inputs(spark, data_dir).numbers
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_inputs(spark, data_dir).tokens.select("name", "token", F.lit(1).alias("indicator"))
 
@@ -138,7 +197,11 @@ def train_model(spark: SparkSession, data_dir: str, seed: int = SEED, path: str
     featured = mdl.transform_features(state, fin, sp).join(sp, "name")
     featured.write.mode("overwrite").parquet(f"{path}/featured")
     featured = spark.read.parquet(f"{path}/featured")
-    model = mdl.train(featured.where(F.col("split") == "train"), pos_weight, seed)
+    learnt = featured.where(F.col("split") == "train")
+    parts = materialize(mdl.held_back(sp, seed=seed), "held-back")
+    if not parts.where("held_back").isEmpty():
+        learnt = learnt.join(parts, "name")
+    model = mdl.train(learnt, pos_weight, seed)
     model.write().overwrite().save(f"{path}/model")
     scored = mdl.score(model, featured).select("name", "split", "label", "score")
     scored.write.mode("overwrite").parquet(f"{path}/scores")
@@ -150,6 +213,7 @@ def train_model(spark: SparkSession, data_dir: str, seed: int = SEED, path: str
         "threshold": best["threshold"] if best else 0.5,
         "f1": best["f1"] if best else None,
         "pr_auc": ev.pr_auc(curve).first()["pr_auc"],
+        "rounds": model.getNumTrees,
         "confusion": ev.confusion_matrix(test, 0.5).first().asDict(),
     }
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").json(f"{path}/metrics")
