@@ -170,18 +170,27 @@ def fit_features(inputs: FeatureInputs, max_null: float = 0.8) -> dict[str, Data
     return {"kept": kept, "loadings": loadings, "bounds": bounds, "order": order}
 
 
+def feature_values(state: dict[str, DataFrame], inputs: FeatureInputs) -> DataFrame:
+    """``(name, fname, value)`` of all known features: statistics scaled with the training bounds, without clipping."""
+    values = numeric_values(inputs, state["kept"])
+    scaled = fe.apply_minmax(values, state["bounds"], ["fname"]).select("name", "fname", F.col("scaled").alias("value"))
+    return scaled.unionByName(svd_values(inputs.tokens, state["loadings"])).where(F.col("value").isNotNull())
+
+
+def features_as_json(state: dict[str, DataFrame], inputs: FeatureInputs) -> DataFrame:
+    """``(name, x_domain)``: the trained features of each domain as a JSON object, for ``stored_features`` to read again."""
+    known = feature_values(state, inputs).join(state["order"].select("fname"), "fname", "left_semi")
+    return known.groupBy("name").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("fname", "value")))).alias("x_domain"))
+
+
 def transform_features(state: dict[str, DataFrame], inputs: FeatureInputs, domains: DataFrame) -> DataFrame:
     """Apply the fitted state: (name, features) with columns in the trained order.
 
-    Missing features take ``MISSING``; statistics are min-max scaled with the
-    training bounds, without clipping.
+    Missing features take ``MISSING``.
     """
-    values = numeric_values(inputs, state["kept"])
-    scaled = fe.apply_minmax(values, state["bounds"], ["fname"]).select("name", "fname", F.col("scaled").alias("value"))
-    allv = scaled.unionByName(svd_values(inputs.tokens, state["loadings"]))
     order = state["order"]
     n_features = order.count()
-    indexed = allv.join(order, "fname").where(F.col("value").isNotNull())
+    indexed = feature_values(state, inputs).join(order, "fname")
     known = F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"), "value")))
     per_name = indexed.groupBy("name").agg(known.alias("_known"))
     missing = lambda n: F.array_repeat(F.lit(MISSING), n.cast("int"))

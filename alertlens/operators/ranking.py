@@ -71,6 +71,22 @@ def running_sums(df: DataFrame, order: list, cols: list[str], keys: list[str] |
     return out.drop("_pid", *[f"_loc_{c}" for c in cols], *[f"_off_{c}" for c in cols])
 
 
+def last_known(df: DataFrame, order: list, value: str, keys: list[str], out: str) -> DataFrame:
+    """Add the last non-null ``value`` up to each row in ``order``, within ``keys``.
+
+    What earlier partitions of a key end with comes from a table with one row per
+    (key, partition).
+    """
+    r = _range_slices(df, keys, order)
+    upto = lambda w, end: w.rowsBetween(Window.unboundedPreceding, end)
+    last = lambda: F.last(value, ignorenulls=True)
+    local = r.withColumn("_here", last().over(upto(Window.partitionBy("_pid", *keys).orderBy(*order), 0)))
+    ends = r.where(F.col(value).isNotNull()).groupBy(*keys, "_pid").agg(F.max(F.struct(*order, value))[value].alias("_end"))
+    slices = r.select(*keys, "_pid").distinct().join(ends, [*keys, "_pid"], "left")
+    carried = slices.withColumn("_before", F.last("_end", ignorenulls=True).over(upto(Window.partitionBy(*keys).orderBy("_pid"), -1))).drop("_end")
+    return local.join(carried, [*keys, "_pid"]).withColumn(out, F.coalesce("_here", "_before")).drop("_pid", "_here", "_before")
+
+
 def with_previous(
     df: DataFrame, order: list, last_key: F.Column, cols: list[str], keys: list[str] | None = None, prefix: str = "prev_"
 ) -> DataFrame:

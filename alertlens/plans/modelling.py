@@ -277,11 +277,27 @@ def score_domains(spark: SparkSession, data_dir: str, names: DataFrame | None =
     return inputs.staged(spark, data_dir, "predictions", build, write=False)
 
 
-def score_stored_features(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Add to each row of ``stored`` what the trained model makes of its features ``x_domain``."""
+def computed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained features of every domain with a usable report: ``(name, x_domain)``."""
+    state = mdl.load_state(spark, f"{train_model(spark, data_dir)}/state")
+    return inputs.staged(spark, data_dir, "computed_features", lambda: mdl.features_as_json(state, feature_inputs(spark, data_dir)))
+
+
+def score_stored_features(spark: SparkSession, data_dir: str, stored: DataFrame, n_reasons: int = 3) -> DataFrame:
+    """Add to each row of ``stored`` (one per ``sha``) what the trained model makes of its features ``x_domain``.
+
+    ``reasons`` are the features that moved the log-odds most, with what each added.
+    """
     path = train_model(spark, data_dir)
     names = mdl.feature_names(mdl.load_state(spark, f"{path}/state"))
-    return _scored(spark, path, mdl.stored_features(names, stored).drop("x_domain"))
+    featured = materialize(mdl.stored_features(names, stored).drop("x_domain"), "requests")
+    trees, weights = mdl.load_trees(spark, f"{path}/model")
+    given = mdl.explain(featured.select(F.col("sha").alias("name"), "features"), trees, weights, names).where("feature != '(base)'")
+    strongest = F.sort_array(F.collect_list(F.struct(F.abs("contribution").alias("size"), "feature", "contribution")), asc=False)
+    reasons = given.groupBy(F.col("name").alias("sha")).agg(
+        F.transform(F.slice(strongest, 1, n_reasons), lambda r: F.struct(r["feature"].alias("feature"), r["contribution"].alias("contribution"))).alias("reasons")
+    )
+    return _scored(spark, path, featured).join(reasons, "sha", "left")
 
 
 def _scored(spark: SparkSession, path: str, featured: DataFrame) -> DataFrame:
