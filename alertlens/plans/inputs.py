@@ -56,11 +56,10 @@ def forget_stages() -> None:
     _STORES.clear()
 
 
-def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False, raw: DataFrame | None = None) -> DataFrame:
-    """Stored alerts: one per sha."""
-    if raw is not None or keep_raw:
-        raw = raw if raw is not None else read_table(spark, data_dir, "alert_exports")
-        return al.stored_alerts(al.parse_alert_exports(raw), keep_raw=keep_raw)
+def alerts(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:
+    """Stored alerts: one per sha. With ``keep_raw``, they come from the export again, with their text."""
+    if keep_raw:
+        return al.stored_alerts(al.parse_alert_exports(read_table(spark, data_dir, "alert_exports")), keep_raw=True)
     return staged(
         spark, data_dir, "alerts",
         lambda: store(spark, data_dir).load_alerts(read_table(spark, data_dir, "alert_exports")), write=False,
@@ -85,28 +84,22 @@ def tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir, "tickets", build, write=False)
 
 
-def domain_alerts(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    if raw is not None:
-        return dom.domain_alerts(al.only_valid_alerts(alerts(spark, data_dir, raw=raw)))
+def domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir, "domain_alerts", lambda: dom.domain_alerts(al.only_valid_alerts(alerts(spark, data_dir))))
 
 
-def ticket_hosts(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    return dom.ticket_alert_hosts(inc.only_valid_tickets(tickets(spark, data_dir)), alerts(spark, data_dir, raw=raw))
+def ticket_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dom.ticket_alert_hosts(inc.only_valid_tickets(tickets(spark, data_dir)), alerts(spark, data_dir))
 
 
-def domain_tickets(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    if raw is not None:
-        return dom.domain_tickets(ticket_hosts(spark, data_dir, raw=raw), domain_alerts(spark, data_dir, raw=raw))
+def domain_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(
         spark, data_dir, "domain_tickets",
         lambda: dom.domain_tickets(ticket_hosts(spark, data_dir), domain_alerts(spark, data_dir)),
     )
 
 
-def labelled(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    if raw is not None:
-        return dom.labelled_domains(domain_alerts(spark, data_dir, raw=raw), domain_tickets(spark, data_dir, raw=raw))
+def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(
         spark, data_dir, "labelled",
         lambda: dom.labelled_domains(domain_alerts(spark, data_dir), domain_tickets(spark, data_dir)),

@@ -306,20 +306,27 @@ def staleness_report(spark: SparkSession, data_dir: str, as_of: str = "2024-07-3
 
 
 def load_audit(spark: SparkSession, data_dir: str, previous_load: str = "2024-06-01 00:00:00") -> DataFrame:
-    """Audit the load of export rows indexed since ``previous_load`` against the state before it."""
-    raw_all = read_table(spark, data_dir, "alert_exports")
-    raw_before = raw_all.where(F.col("_time") < F.to_timestamp(F.lit(previous_load)))
-
-    def counts(raw):
+    """Audit the load of export rows indexed since ``previous_load`` against the state before it.
+
+    Of each alert, the row indexed first is stored, so the stored alerts indexed
+    before that time are the state before; the export isn't read again.
+    """
+    alerts = inputs.alerts(spark, data_dir)
+    before = F.col("indexed_at") < F.to_timestamp(F.lit(previous_load))
+    named, linked = al.only_valid_alerts(alerts), inputs.ticket_hosts(spark, data_dir)
+
+    def counts(state: F.Column) -> dict[str, DataFrame]:
+        found = dom.domain_alerts(named.where(state))
+        tickets = dom.domain_tickets(linked.join(alerts.where(state).select("sha"), "sha", "left_semi"), found)
         return {
-            "alerts": rp.count_rows(inputs.alerts(spark, data_dir, raw=raw)),
-            "domains": rp.count_rows(dom.domain_names(inputs.domain_alerts(spark, data_dir, raw=raw))),
-            "ticketed": rp.count_rows(inputs.labelled(spark, data_dir, raw=raw).where(F.col("ticket_label") == 1)),
+            "alerts": rp.count_rows(alerts.where(state)),
+            "domains": rp.count_rows(dom.domain_names(found)),
+            "ticketed": rp.count_rows(tickets.select("name").distinct()),
         }
 
-    names = dom.domain_names(inputs.domain_alerts(spark, data_dir, raw=raw_all))
-    kept = rp.ticket_join_keeps_rows(names, dom.domain_ticket_lists(inputs.domain_tickets(spark, data_dir, raw=raw_all)))
-    return rp.load_audit(counts(raw_before), counts(raw_all), kept)
+    names = dom.domain_names(inputs.domain_alerts(spark, data_dir))
+    kept = rp.ticket_join_keeps_rows(names, dom.domain_ticket_lists(inputs.domain_tickets(spark, data_dir)))
+    return rp.load_audit(counts(before), counts(F.lit(True)), kept)
 
 
 def pending_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

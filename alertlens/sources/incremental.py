@@ -51,7 +51,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
 
 def load_slice(raw: DataFrame, month: str, stored: DataFrame | None) -> DataFrame:
     """New alerts of one month: parsed, one per sha, not already stored."""
-    part = raw.where(F.date_format("_time", "yyyy-MM") == month)
+    start = F.to_timestamp(F.lit(f"{month}-01 00:00:00"))
+    part = raw.where((F.col("_time") >= start) & (F.col("_time") < start + F.expr("interval 1 month")))
     fresh = al.stored_alerts(al.parse_alert_exports(part))
     if stored is not None:
         fresh = fresh.join(stored.select("sha"), "sha", "left_anti")
