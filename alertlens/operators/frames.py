@@ -1,10 +1,8 @@
 """Wide-frame helpers: flatten nested records, align to a trained schema, coerce
-time columns by name, and sanitize column names."""
+time columns by name, and sanitize feature names."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,13 +74,14 @@ def coerce_time_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-BAD_NAME_CHARS = re.compile(r"[\[\]<,]")
-
+def sanitize_column_names(features: DataFrame, name_col: str) -> DataFrame:
+    """Replace '[', ']', '<' and ',' in the feature names that ``name_col`` holds by '_'.
 
-def sanitize_column_names(df: DataFrame) -> DataFrame:
-    """Replace '[', ']', '<' and ',' in column names with '_'; fail when two names collide."""
-    new = [BAD_NAME_CHARS.sub("_", c) for c in df.columns]
-    if len(set(new)) != len(new):
-        dup = sorted({n for n in new if new.count(n) > 1})
-        raise ValueError(f"column names collide after sanitizing: {dup}")
-    return df.toDF(*new)
+    ``features`` is in long form, one row per feature that a domain has, so the number
+    of names isn't limited. The job fails when two names become equal.
+    """
+    names = features.select(F.col(name_col).alias("_old")).distinct().groupBy(F.regexp_replace("_old", r"[\[\]<,]", "_").alias("_new"))
+    names = names.agg(F.min("_old").alias("_old"), F.max("_old").alias("_last"))
+    collision = F.concat(F.lit("feature names collide once sanitized: "), "_old", F.lit(" and "), "_last")
+    sound = names.where(F.when(F.col("_old") == F.col("_last"), True).otherwise(F.raise_error(collision).cast("boolean")))
+    return features.join(sound, features[name_col] == sound["_old"]).withColumn(name_col, F.col("_new")).select(features.columns)

@@ -2,8 +2,7 @@
 
 The fitted feature state is a set of small tables (kept features,
 vocabularies, SVD loadings, scaling bounds, feature order), saved as Parquet
-beside the Spark ML model. Only vocabularies, loadings, bounds and trees
-ever reach the driver.
+beside the Spark ML model. Only the feature order and trees ever reach the driver.
 """
 
 from __future__ import annotations
@@ -15,18 +14,15 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.mllib.linalg import SparseVector
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.operators import features as fe
+from alertlens.operators.components import fit_svd, svd_values
 from alertlens.operators.ranking import positions_within
 from alertlens.session import ship_package
 
 MISSING = -1.0  # stands for a missing feature; below the scaled range [0, 1]
-SVD_COMPONENTS = 50
-SVD_SEED = 42
 
 # Boosted-tree settings sized for this data; the learning rate, depth and
 # round count are the knobs, with the positive class weighted by class balance.
@@ -102,52 +98,6 @@ def numeric_values(inputs: FeatureInputs, kept: DataFrame) -> DataFrame:
     return stats.unionByName(deltas).unionByName(inputs.numbers.withColumnRenamed("feature", "fname"))
 
 
-# ---------------------------------------------------------------- SVD
-
-
-def fit_svd(tokens: DataFrame, groups: list[str], k: int = SVD_COMPONENTS) -> DataFrame:
-    """Uncentred truncated SVD per one-hot group, as loadings (group, token, component, weight).
-
-    The Gram matrix is aggregated by Spark's distributed ``RowMatrix``; only
-    the vocabulary-by-component loadings come back to the driver. Signs are
-    fixed so each component's largest loading is positive. An empty group is
-    skipped; a small group yields fewer components.
-    """
-    spark = tokens.sparkSession
-    rows = []
-    for group in groups:
-        g = tokens.where(F.col("group") == group).select("name", "token").distinct()
-        vocab = positions_within(g.select("token").distinct().withColumn("_g", F.lit(group)), "_g", ["token"], out="_idx")
-        size = vocab.count()
-        if size == 0:
-            continue
-        idx = g.join(vocab.select("token", (F.col("_idx") - 1).alias("idx")), "token")
-        per_name = idx.groupBy("name").agg(F.sort_array(F.collect_list("idx")).alias("idx"))
-        vectors = per_name.rdd.map(lambda r, n=size: SparseVector(n, r["idx"], [1.0] * len(r["idx"])))
-        kk = min(k, size)
-        svd = RowMatrix(vectors).computeSVD(kk, computeU=False)
-        v = svd.V.toArray()
-        if v.size == 0:
-            continue
-        signs = np.sign(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])])
-        signs[signs == 0] = 1.0
-        v = v * signs
-        tokens_by_idx = {r["_idx"] - 1: r["token"] for r in vocab.select("token", "_idx").collect()}
-        for i in range(v.shape[0]):
-            for c in range(v.shape[1]):
-                rows.append((group, tokens_by_idx[i], c, float(v[i, c])))
-    return spark.createDataFrame(rows, "group string, token string, component int, weight double")
-
-
-def svd_values(tokens: DataFrame, loadings: DataFrame) -> DataFrame:
-    """(name, fname, value): each domain's tokens projected on the loadings."""
-    lo = loadings
-    j = tokens.select("name", "token").distinct().join(lo, "token")
-    return j.groupBy("name", "group", "component").agg(F.sum("weight").alias("value")).select(
-        "name", F.format_string("svd_%s_%d", F.col("group"), F.col("component")).alias("fname"), "value"
-    )
-
-
 # ---------------------------------------------------------------- fit and transform
 
 

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlens.operators import analyst as an
+from alertlens.operators import components as comp
 from alertlens.operators import domains as dom
 from alertlens.operators import enrichment as enr
 from alertlens.operators import evaluate as ev
 from alertlens.operators import features as fe
+from alertlens.operators import frames
 from alertlens.operators import model as mdl
+from alertlens.operators import model_inputs as mi
 from alertlens.plans import inputs
 from alertlens.sources.raw import landed_version, read_table
+from alertlens.sources.reputation import RELATIONS
 from alertlens.session import materialize, scratch_path
 
 SEED = 42
@@ -36,16 +40,8 @@ CONTRIBUTION_CATEGORIES = [
     ("svd_domain_categories", "domain category"),
     ("svd_tld_", "top-level-domain"),
     ("svd_url_header_content", "url header content"),
-    ("vt_stats.siblings", "siblings"),
     ("vt.domain", "domain"),
-    ("vt_stats.communicating_files", "communicating_files"),
-    ("vt_stats.downloaded_files", "downloaded_files"),
-    ("vt_stats.historical_whois", "historical_whois"),
-    ("vt_stats.referrer_files", "referrer_files"),
-    ("vt_stats.resolutions", "resolutions"),
-    ("vt_stats.subdomains", "subdomains"),
-    ("vt_stats.urls", "urls"),
-]
+] + [(f"vt_stats.{relation}", relation) for relation in RELATIONS]
 
 
 # ---------------------------------------------------------------- feature inputs
@@ -164,8 +160,8 @@ def svd_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's SVD components per one-hot group: (name, feature, value)."""
     fin = feature_inputs(spark, data_dir)
     groups = [r["feature_group"] for r in fe.drop_constant_columns(fin.tokens).where("kept").collect()]
-    loadings = mdl.fit_svd(fin.tokens, groups)
-    return mdl.svd_values(fin.tokens, loadings).withColumnRenamed("fname", "feature")
+    loadings = comp.fit_svd(fin.tokens, groups)
+    return comp.svd_values(fin.tokens, loadings).withColumnRenamed("fname", "feature")
 
 
 # ---------------------------------------------------------------- training
@@ -361,68 +357,43 @@ def contribution_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- projections and wide frames
 
-# The domain-level reply attributes that feed the model, with their types.
-DOMAIN_ATTRIBUTE_SCHEMA = (
-    "struct<creation_date: bigint, last_dns_records_date: bigint, last_https_certificate_date: bigint, "
-    "last_modification_date: bigint, last_update_date: bigint, "
-    "last_analysis_stats: struct<harmless: bigint, malicious: bigint, suspicious: bigint, undetected: bigint, timeout: bigint>, "
-    "popularity_ranks: map<string, variant>, categories: map<string, string>, registrar: string, reputation: bigint>"
-)
-
 
 def project_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean domains with their top-level fields, domain attributes and point-in-time item attributes.
+    """Clean domains with their top-level fields and the typed report attributes that the model reads.
 
-    Item attributes stay in the long form (one row per item) as a variant,
-    keyed by relation and slot.
+    Items of a report are those known before the domain's first alert.
     """
     clean = inputs.clean(spark, data_dir).where("clean").select("name")
     table = inputs.domain_table(spark, data_dir).join(clean, "name", "left_semi")
-    attrs = enr.domain_reply_attributes(inputs.replies(spark, data_dir)).select(
-        "name", F.try_variant_get(F.col("attributes"), "$", DOMAIN_ATTRIBUTE_SCHEMA).alias("domain_attributes")
-    )
-    pit = inputs.point_in_time(spark, data_dir).groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("relation", "slot", "clock", F.to_json("attributes").alias("attributes")))).alias("items")
-    )
-    return table.join(attrs, "name", "left").join(pit, "name", "left")
+    attributes = enr.domain_reply_attributes(inputs.replies(spark, data_dir))
+    return mi.model_inputs(table, mi.typed_reports(attributes, inputs.point_in_time(spark, data_dir)))
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from alertlens.operators.frames import flatten_records as flat
-
-    return flat(project_model_inputs(spark, data_dir).drop("items").withColumnRenamed("domain_attributes", "vt"))
+    return frames.flatten_records(project_model_inputs(spark, data_dir))
 
 
 def coerce_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from alertlens.operators.frames import coerce_time_columns as coerce
-
-    return coerce(flatten_records(spark, data_dir))
+    return frames.coerce_time_columns(flatten_records(spark, data_dir))
 
 
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide one-hot indicators per domain, with column names made safe."""
-    from alertlens.operators.frames import sanitize_column_names as sanitize
-
-    tokens = feature_inputs(spark, data_dir).tokens
-    names = sorted(r["token"] for r in tokens.select("token").distinct().collect())
-    wide = tokens.groupBy("name").pivot("token", names).agg(F.lit(1)).na.fill(0)
-    return sanitize(wide)
+    """One-hot indicators of each domain, with feature names that any model library takes."""
+    return frames.sanitize_column_names(one_hot(spark, data_dir), "token")
 
 
 def align_to_training_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 'ok' domain's scaled feature values as a wide frame with exactly the trained columns."""
     from pyspark.sql import types as T
 
-    from alertlens.operators.frames import align_to_training_schema as align
-
     path = train_model(spark, data_dir)
     state = mdl.load_state(spark, f"{path}/state")
     order = mdl.feature_names(state)
     fin = feature_inputs(spark, data_dir)
     values = mdl.numeric_values(fin, state["kept"])
     scaled = fe.apply_minmax(values, state["bounds"], ["fname"]).select("name", "fname", F.col("scaled").alias("value"))
-    allv = scaled.unionByName(mdl.svd_values(fin.tokens, state["loadings"]))
+    allv = scaled.unionByName(comp.svd_values(fin.tokens, state["loadings"]))
     present = sorted(r["fname"] for r in allv.select("fname").distinct().collect())
     wide = allv.groupBy("name").pivot("fname", present).agg(F.first("value"))
     schema = T.StructType([T.StructField("name", T.StringType())] + [T.StructField(n, T.DoubleType()) for n in order])
-    return align(wide, schema)
+    return frames.align_to_training_schema(wide, schema)

@@ -3,12 +3,16 @@ import itertools
 import json
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 
+from alertlens.operators import components as comp
 from alertlens.operators import enrichment as enr
 from alertlens.operators import features as fe
+from alertlens.operators import frames
 from alertlens.operators import model as mdl
+from alertlens.operators import model_inputs as mi
 
 FIRST = dt.datetime(2024, 3, 1)
 
@@ -62,20 +66,63 @@ def test_minmax(spark):
     assert got == {("a", "f"): 0.0, ("b", "f"): 1.0, ("c", "f"): None, ("a", "g"): 0.0}
 
 
-def test_svd_matches_numpy(spark):
-    rows = [("n%d" % i, "tld", "t%d" % (i % 4)) for i in range(12)] + [("n%d" % i, "tld", "t%d" % ((i * 7) % 5)) for i in range(12)]
-    tokens = spark.createDataFrame(rows, "name string, group string, token string").selectExpr("name", "group", "token")
-    loadings = mdl.fit_svd(tokens, ["tld"], k=3).toPandas()
-    vocab = sorted({t for _, _, t in rows})
-    names = sorted({n for n, _, _ in rows})
+def _indicators(rows):
+    names, vocab = sorted({n for n, _, _ in rows}), sorted({t for _, _, t in rows})
     x = np.zeros((len(names), len(vocab)))
     for n, _, t in rows:
         x[names.index(n), vocab.index(t)] = 1.0
-    _, s, vt = np.linalg.svd(x, full_matrices=False)
-    for c in range(3):
-        ours = loadings[loadings.component == c].set_index("token").weight.reindex(vocab).to_numpy()
-        ref = vt[c]
-        assert min(np.abs(ours - ref).max(), np.abs(ours + ref).max()) < 1e-6
+    return x, vocab
+
+
+def _assert_components(found, rows, k, error):
+    x, vocab = _indicators(rows)
+    expected = np.linalg.svd(x, full_matrices=False)[2]
+    for c in range(k):
+        ours = found[found.component == c].set_index("token").weight.reindex(vocab).to_numpy()
+        assert ours[np.abs(ours).argmax()] > 0
+        assert min(np.abs(ours - expected[c]).max(), np.abs(ours + expected[c]).max()) < error
+
+
+def test_svd_matches_numpy(spark):
+    rows = [("n%d" % i, "tld", "t%d" % (i % 4)) for i in range(12)] + [("n%d" % i, "tld", "t%d" % ((i * 7) % 5)) for i in range(12)]
+    rng = np.random.default_rng(3)
+    # More tokens than the iterated block has vectors, some much more frequent than others.
+    many = [("n%d" % i, "whois", "w%02d" % t) for i in range(600) for t in range(40) if rng.random() < 0.7 ** (t + 1)]
+    tokens = spark.createDataFrame(rows + many + many[:5] + [("n1", "unused", "u")], "name string, group string, token string")
+    found = comp.fit_svd(tokens, ["tld", "whois", "absent"], k=3).toPandas()
+    assert set(found["group"]) == {"tld", "whois"} and set(found.component) == {0, 1, 2}
+    _assert_components(found[found.group == "tld"], rows, 3, 1e-6)
+    _assert_components(found[found.group == "whois"], many, 3, 1e-6)
+    assert comp.fit_svd(tokens, ["absent"]).count() == 0
+    # Two tokens that always occur together have one component.
+    pair = spark.createDataFrame([(n, "g", t) for n in "ab" for t in "xy"], "name string, group string, token string")
+    assert [(r.token, r.component, round(r.weight, 6)) for r in comp.fit_svd(pair, ["g"]).orderBy("token").collect()] == [("x", 0, 0.707107), ("y", 0, 0.707107)]
+
+
+def test_model_inputs_hold_the_listed_attributes_typed(spark):
+    domain = {"creation_date": 5, "reputation": "none", "registrar": "R", "categories": {"a b": "x"}, "popularity_ranks": {"L": {"rank": 3, "timestamp": 9}}, "other": 1}
+    own = spark.createDataFrame([("d", json.dumps(domain))], "name string, a string").selectExpr("name", "parse_json(a) as attributes")
+    items = _items(spark, [
+        ("d", "urls", 1, None, {"last_http_response_headers": {"content-type": "text/html", "x": 1}, "last_analysis_stats": {"malicious": 2}}),
+        ("d", "urls", 0, None, {"reputation": 7, "url": "left out"}),
+        ("d", "historical_whois", 0, None, {"whois_map": {"Creation Date": "2020"}}),
+        ("e", "resolutions", 0, None, {"date": 4}),
+    ])
+    reports = {r.name: r.vt for r in mi.typed_reports(own, items).collect()}
+    vt = reports["d"]
+    assert (vt.domain.creation_date, vt.domain.reputation, vt.domain.registrar, vt.domain.categories) == (5, None, "R", {"a b": "x"})
+    assert vt.domain.popularity_ranks["L"].rank == 3 and "other" not in vt.domain
+    assert [u.reputation for u in vt.urls] == [7, None] and "url" not in vt.urls[0]
+    assert vt.urls[1].last_http_response_headers["content-type"] == "text/html" and vt.urls[1].last_analysis_stats.malicious == 2
+    assert vt.historical_whois[0].whois_map["Creation Date"] == "2020" and vt.siblings == []
+    assert reports["e"].domain is None and reports["e"].resolutions[0].date == 4
+
+
+def test_feature_names_are_sanitized_or_collide(spark):
+    df = spark.createDataFrame([("a", "tld_[x]"), ("b", "tld_[x]"), ("b", "tld_y,z")], "name string, token string")
+    assert sorted(map(tuple, frames.sanitize_column_names(df, "token").collect())) == [("a", "tld__x_"), ("b", "tld__x_"), ("b", "tld_y_z")]
+    with pytest.raises(Exception, match="collide"):
+        frames.sanitize_column_names(df.union(spark.createDataFrame([("c", "tld_<x,")], df.schema)), "token").count()
 
 
 def _brute_shapley(tree, x, n_features):
