@@ -54,6 +54,16 @@ _SPAN = "struct<start: int, end: int, kind: string, text: string, before: string
 _VOTES = ("strict", "checked", "announced", "not_other", "edges")
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Inclusive running sums of an array, by adding ever larger shifts of it to itself.
+
+    A sum that grew a list would copy it for each element.
+    """
+    shifts = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int"))), lambda i: F.pow(F.lit(2), i).cast("int"))
+    shifted = lambda sums, by: F.slice(F.concat(F.array_repeat(F.lit(0), by), sums), F.lit(1), F.size(sums))
+    return F.aggregate(shifts, numbers, lambda sums, by: F.zip_with(sums, shifted(sums, by), lambda x, y: x + y))
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches with their places in code points and what stands around them.
 
@@ -68,18 +78,16 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         lambda x, after: F.struct(x["text"].alias("text"), x["gap"].alias("gap"), F.substring(after, 1, 1).alias("after")),
     )
     parts = F.filter(parts, lambda x: x["text"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found")).cast(f"struct<at: int, found: array<{_SPAN}>>")
 
-    def add(total: Column, x: Column) -> Column:
-        begin = total["at"] + F.length(x["gap"])
-        end = begin + F.length(x["text"])
-        span = F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["text"].alias("text"),
+    def span(x: Column, end: Column) -> Column:
+        return F.struct(
+            (end - F.length(x["text"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["text"].alias("text"),
             F.substring(x["gap"], -40, 40).alias("before"), x["after"].alias("after"), F.lit(True).alias("base"),
         )
-        return F.struct(end.alias("at"), F.array_append(total["found"], span).alias("found")).cast(f"struct<at: int, found: array<{_SPAN}>>")
 
-    return F.aggregate(parts, start, add, lambda total: total["found"])
+    ends = lambda found: _running_sums(F.transform(found, lambda x: F.length(x["gap"]) + F.length(x["text"])))
+    # As the argument of a function, the parts are computed once, not at each use.
+    return F.transform(F.array(parts), lambda found: F.zip_with(found, ends(found), span))[0].cast(f"array<{_SPAN}>")
 
 
 def _digits(text: Column) -> Column:

@@ -5,6 +5,8 @@ toxic documents hold the word, and how much more often they hold words with its
 character runs, which also covers inflected and unseen forms. These inputs are
 learnt from the training documents in folds: the network sees each document with
 inputs from the other folds, as they are for new texts. A document scores as its worst window.
+Windows first begin some words apart. Where these leave the verdict open, the windows that
+begin at any word near the suspicious ones are scored as well.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from alertlens.llm import recurrent
 from alertlens.llm import words as w
 
 WINDOW, STRIDE, HIDDEN = 48, 32, 6
-#: At most about so many labelled documents are fetched for training.
-TRAINING_ROWS = 12_000
+#: Documents whose log-odds are within this of even, from 1 to 99 percent, are looked at word by word.
+OPEN = 4.6
+#: At most about so many labelled documents, and bytes of text, are fetched for training.
+TRAINING_ROWS, TRAINING_BYTES = 12_000, 100_000_000
 #: Folds of the training documents, and how many documents the common share of toxic ones counts for in a word's odds.
 FOLDS, PRIOR = 5, 4
 _TABLE_BITS = 18
@@ -76,14 +80,15 @@ class ToxicityModel:
         """The window of each document that looks worst by its inputs, and any one of each clean document."""
         first, numbers, known = _distinct(texts)
         vectors = self.vectors(known)
-        starts, doc = _window_starts(first)
-        at = _window_words(starts, first[doc + 1], numbers, len(known.starts))
-        signal = np.maximum(vectors[at, :2], 0).sum(axis=(1, 2))
-        order = np.lexsort((-signal, doc))
-        worst = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
+        starts, doc = _window_starts(first, 1)
+        signal = np.append(0, np.cumsum(np.maximum(vectors[numbers, :2], 0).sum(axis=1), dtype=np.float64))
+        signal = signal[np.minimum(starts + WINDOW, first[doc + 1])] - signal[starts]
         some = np.flatnonzero(np.diff(doc, prepend=-1))
+        worst = np.flatnonzero(signal == np.maximum.reduceat(signal, some)[doc])
+        worst = worst[np.flatnonzero(np.diff(doc[worst], prepend=-1))]
         pick = np.concatenate([worst, some[labels[doc[some]] == 0]])
-        return vectors[at[pick]], at[pick] < len(known.starts), labels[doc[pick]].astype(np.float32)
+        at = _window_words(starts[pick], first[doc[pick] + 1], numbers, len(known.starts))
+        return vectors[at], at < len(known.starts), labels[doc[pick]].astype(np.float32)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic: that of its worst window."""
@@ -91,13 +96,21 @@ class ToxicityModel:
             return np.full(len(texts), self.base)
         first, numbers, known = _distinct(texts)
         gates = recurrent.projected(self.parameters, self.vectors(known))
+
+        def score(starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
+            found = np.empty(len(starts), np.float32)
+            for i in range(0, len(starts), _WINDOWS_AT_ONCE):
+                part = slice(i, i + _WINDOWS_AT_ONCE)
+                at = _window_words(starts[part], first[doc[part] + 1], numbers, len(known.starts)).T
+                found[part] = recurrent.logits(self.parameters, gates[at], at < len(known.starts))
+            return found
+
         starts, doc = _window_starts(first)
-        found = np.empty(len(starts), np.float32)
-        for i in range(0, len(starts), _WINDOWS_AT_ONCE):
-            part = slice(i, i + _WINDOWS_AT_ONCE)
-            at = _window_words(starts[part], first[doc[part] + 1], numbers, len(known.starts)).T
-            found[part] = recurrent.logits(self.parameters, gates[at], at < len(known.starts))
+        found = score(starts, doc)
         worst = np.maximum.reduceat(found, np.flatnonzero(np.diff(doc, prepend=-1))) if len(doc) else found
+        near = (np.abs(worst[doc]) < OPEN) & (found > -OPEN)
+        starts, doc = _starts_around(starts[near], doc[near], first)
+        np.maximum.at(worst, doc, score(starts, doc))
         return 1 / (1 + np.exp(-worst.astype(np.float64)))
 
 
@@ -146,11 +159,20 @@ def _slots(known: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, run[order], owner[order]
 
 
-def _window_starts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_starts(first: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """Starts of overlapping windows that cover every text, at least one each, and the text of each."""
-    counts = np.maximum(1, -(-(np.diff(first) - (WINDOW - STRIDE)) // STRIDE))
+    counts = np.maximum(1, -(-(np.diff(first) - (WINDOW - stride)) // stride))
     doc = np.repeat(np.arange(len(counts)), counts)
-    return first[doc] + STRIDE * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)), doc
+    return first[doc] + stride * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)), doc
+
+
+def _starts_around(starts: np.ndarray, doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every other start less than a stride away at which a window lies within its text, and the text of each."""
+    around = (starts[:, None] + np.arange(1 - STRIDE, STRIDE)).ravel()
+    doc = np.repeat(doc, 2 * STRIDE - 1)
+    inside = (around >= first[doc]) & (around <= first[doc + 1] - WINDOW) & ((around - first[doc]) % STRIDE != 0)
+    around, at = np.unique(around[inside], return_index=True)
+    return around, doc[inside][at]
 
 
 def _window_words(starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray, none: int) -> np.ndarray:
@@ -159,12 +181,16 @@ def _window_words(starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray, non
     return np.where(at < ends[:, None], np.append(numbers, none)[np.minimum(at, len(numbers))], none)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on about ``rows`` of the labelled documents at most, picked by a hash of their ids."""
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, size: int = TRAINING_BYTES, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
+    """Train on about ``rows`` labelled documents of ``size`` bytes in all at most, picked by a hash of their ids."""
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label"))
-    share = min(1.0, rows / max(1, known.count()))
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    held = texts.select("_id", F.octet_length("text").alias("size")).join(known, "_id").agg(F.count("*"), F.sum("size")).first()
+    share = min(1.0, rows / max(1, held[0]), size / max(1, held[1] or 0))
     known = known.where(F.pmod(F.xxhash64(F.lit("train"), "_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = docs.join(known, docs[id_col] == known["_id"]).select("_id", F.coalesce(text_col, F.lit("")).alias("text"), "_label").toArrow()
+    found = texts.join(known, "_id").toArrow()
     found = found.sort_by([("_id", "ascending"), ("text", "ascending")])
     return ToxicityModel(found["text"].combine_chunks() if len(found) else pa.array([], pa.string()), found["_label"].to_numpy())
 

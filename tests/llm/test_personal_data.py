@@ -40,7 +40,7 @@ def test_strict_spans_match_plain_patterns(spark):
     pieces = ["a@b.c", "a@b", "x.y@mail.example.com", "@", ".", "..", " ", "-", "é", "😀", "1.2.3.4", "1.2.3.4.5", "256.1.1.1", "0255.0.0.1", "4111 1111 1111 1111",
               "4111-1111-1111-1112", "+1 (555) 555-0100", "+1", "(", ")", "7", "99999999999999999999", "\n", "word", "_", "%", "+"]
     texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randrange(25))) for _ in range(600)]
-    texts += [None, "", "1 " * 30000, "a" * 50000, "x@" + "a." * 20000 + "b", "a@b.c " * 300]
+    texts += [None, "", "1 " * 30000, "a" * 50000, "x@" + "a." * 20000 + "b", "a@b.c " * 300, "a@b.c é 1.2.3.4 " * 15000]
     df = spark.createDataFrame([(i, t, "k", "s") for i, t in enumerate(texts)], "doc_id long, text string, kind string, spans string")
     found = {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans if s.base] for r in personal_data(df).collect()}
     assert found == {i: strict(t) for i, t in enumerate(texts)}
