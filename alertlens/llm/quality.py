@@ -14,15 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlens.llm import words as w
+from alertlens.operators.ranking import positions_within
 from alertlens.session import materialize
 
-#: At most about so many labelled documents are fetched for training, features only.
-TRAINING_ROWS = 50_000
-
 FEATURES = (
     "capitals", "digits", "exclamations", "bars", "symbols", "punctuation", "line_breaks",  # shares of bytes
     "symbol_ends", "exclamation_ends", "lone_marks", "repeated_next", "distinct", "word_bytes", "words",
@@ -69,46 +69,46 @@ class QualityModel(NamedTuple):
     threshold: float  #: score at which documents start to count as good
 
 
-def fit_preferences(features: np.ndarray, labels: np.ndarray, pairs: int = 40_000, steps: int = 400, decay: float = 1e-4, seed: int = 0) -> QualityModel:
-    """Learn from random pairs of a document with label 1 and one with label 0.
+def fit_preferences(known: DataFrame, decay: float = 1e-4) -> QualityModel:
+    """Learn from pairs of a document with label 1 and one with label 0; ``known`` has ``doc_id, features, label``.
 
-    If all labels are equal there are no pairs: every document then scores alike,
-    above or below the threshold as the labels say.
+    Every document is in a pair; those of the rarer label are in several. If all labels
+    are equal there are no pairs: every document then scores alike, above or below the
+    threshold as the labels say.
     """
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(features.shape[1]), -5.0 if len(good) else 5.0)
-    rng = np.random.default_rng(seed)
-    scale = features.std(axis=0) + 1e-6
-    difference = (features[rng.choice(good, pairs)] - features[rng.choice(bad, pairs)]) / scale
-    weights, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        speed = 0.9 * speed + difference.T @ lost / pairs - decay * weights
-        weights = weights + 0.3 * speed
-    weights = weights / scale
-    return QualityModel(weights, float(np.quantile(features @ weights, (labels == 0).mean())))
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    n, n_good, n_bad = known.agg(F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not n_good or not n_bad:
+        return QualityModel(np.zeros(len(FEATURES)), -5.0 if n_good else 5.0)
+    numbered = positions_within(known.withColumn("_h", F.xxhash64(F.lit("pair"), "doc_id")), "label", ["_h", "doc_id"])
+    side = lambda label, out: numbered.where(F.col("label") == label).select((F.col("position") % min(n_good, n_bad)).alias("at"), F.col("features").alias(out))
+    difference = F.zip_with("good", "bad", lambda x, y: x - y)
+    won = F.struct(F.lit(1.0).alias("label"), difference.alias("x"))
+    lost = F.struct(F.lit(0.0).alias("label"), F.transform(difference, lambda x: -x).alias("x"))
+    pairs = side(1, "good").join(side(0, "bad"), "at").select(F.inline(F.array(won, lost))).select("label", array_to_vector("x").alias("features"))
+    weights = LogisticRegression(fitIntercept=False, regParam=decay).fit(pairs).coefficients.toArray()
+    ordered = positions_within(known.select(F.lit(0).alias("all"), "doc_id", _weighted(weights).alias("score")), "all", ["score", "doc_id"])
+    around = [r["score"] for r in ordered.where(F.col("position").between(n_bad, n_bad + 1)).orderBy("position").select("score").collect()]
+    return QualityModel(weights, around[0] + (around[1] - around[0]) * (1 - n_bad / n))
+
+
+def _weighted(weights: np.ndarray) -> Column:
+    products = F.zip_with("features", F.array(*[F.lit(float(x)) for x in weights]), lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Return ``doc_id, score`` for every row: the chance, from 0 to 1, that its text beats one at the threshold.
 
-    ``labels`` names the documents to learn from; those with a null label are
-    left out. A null or empty text has no features and scores like any other.
-    Rows that repeat an id are scored one by one. Other columns aren't read.
+    ``labels`` names the documents to learn from, all of which are used; those with a
+    null label are left out. A null or empty text has no features and scores like any
+    other. Rows that repeat an id are scored one by one. Other columns aren't read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, features array<double>"
     described = materialize(texts.mapInArrow(_described, schema), "features")
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64(F.lit("train"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = described.join(known, "doc_id").toPandas().sort_values("doc_id")
-    features = np.array(sample["features"].tolist()).reshape(-1, len(FEATURES))
-    model = fit_preferences(features, sample["label"].to_numpy())
-    products = F.zip_with("features", F.array(*[F.lit(float(x)) for x in model.weights]), lambda x, y: x * y)
-    margin = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) - model.threshold
-    return described.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
+    model = fit_preferences(materialize(described.join(known, "doc_id"), "labelled-features"))
+    return described.select("doc_id", (1 / (1 + F.exp(model.threshold - _weighted(model.weights)))).alias("score"))
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from alertlens.llm import recurrent, toxicity
-from alertlens.llm.quality import score_quality
+from alertlens.llm.quality import FEATURES, fit_preferences, score_quality
 from alertlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -58,6 +58,18 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([(s >= 0.5) == y for s, y in test]) > 0.9
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Invented features: only the last of 60,000 documents has the second one, and only it differs in label.
+    one = lambda at: "array(" + ", ".join([f"cast({x} as double)" for x in at] + ["0D"] * (len(FEATURES) - 2)) + ")"
+    known = spark.range(60_000).selectExpr(
+        "id as doc_id", f"if(id = 59999, {one(['id % 7', '5'])}, {one(['id % 7', '0'])}) as features", "int(id = 59999) as label"
+    )
+    weights, threshold = fit_preferences(known)
+    scores = [n * weights[0] for n in range(7)]
+    assert weights[1] > 0 and 59999 % 7 * weights[0] + 5 * weights[1] > max(scores)
+    assert max(scores) - 1e-9 <= threshold
+
+
 def test_gradients_match_small_steps():
     rng = np.random.default_rng(1)
     p = {k: v.astype(np.float64) for k, v in recurrent.new_parameters(3, 4).items()}
