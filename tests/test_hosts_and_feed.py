@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from alertlens.functions.expressions import is_json_array, is_json_object
 from alertlens.operators.hosts import screen_hosts, split_domain_parts
 from alertlens.sources.blocklist import parse_descriptions
 from alertlens.sources.reputation import sanitize_json_keys
@@ -74,3 +77,16 @@ def test_sanitize_keys(spark):
     )
     for r in sanitize_json_keys(again).collect():
         assert json.loads(r["clean_body"]) == json.loads(rows[r["endpoint"]]["clean_body"])
+
+
+def test_each_text_is_cleaned_once(spark):
+    df = spark.createDataFrame([("n", None, None, '{"a.b": 1}')], "name string, endpoint string, fetched_at timestamp, body string")
+    plan = sanitize_json_keys(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_json_objects_and_arrays(spark):
+    texts = {None: (False, False), "{}": (True, False), '{"a": [1]}': (True, False), "[]": (False, True), '[1, {"a": 2}]': (False, True), "null": (False, False), '"{}"': (False, False), "1": (False, False)}
+    v = F.try_parse_json("t")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(v), is_json_array(v)).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == texts
