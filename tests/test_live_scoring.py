@@ -75,3 +75,18 @@ def test_fresh_stored_features_are_scored_without_a_report(spark, monkeypatch, t
     assert all(r.reasons[0].feature == "f.two" and (r.reasons[0].contribution > 0) == (r.sha == "s1") for r in scored if r.verdict)
     comments = {r.sha: (r.verdict, r.comment.split()[0]) for r in live.stream_annotate_alerts(spark, "").collect()}
     assert comments == {"s1": ("Malicious", "verdict"), "s2": ("Benign", "verdict"), "s3": (None, "not")}
+
+
+def test_alerts_that_share_features_are_scored_together(spark, monkeypatch):
+    rows = [("a.example", f"s{i}", NOON, "cache", NOON, "report of a.example") for i in range(5)] + [("b.example", "t", NOON, "cache", NOON, '{"f": 0}')]
+    seen = []
+
+    def score(_, __, analyses):
+        seen.extend(tuple(r) for r in analyses.select("analysis", "x_domain").collect())
+        return analyses.selectExpr("analysis", "0.5D score", "'Benign' verdict", "0D log_odds", "0.9D threshold", "array('f') reasons")
+
+    monkeypatch.setattr(live, "requests_with_features", lambda *_: spark.createDataFrame(rows, sc.SCORED))
+    monkeypatch.setattr(modelling, "computed_features", lambda *_: spark.sql("""select 'a.example' name, '{"f": 1}' x_domain"""))
+    monkeypatch.setattr(modelling, "score_stored_features", score)
+    assert live.stream_score(spark, "").where("score = 0.5").count() == 6
+    assert sorted(seen) == [("report of a.example", '{"f": 1}'), ('{"f": 0}', '{"f": 0}')]
