@@ -74,3 +74,9 @@ def test_month_end_slices_cover_the_range(spark):
     for a, b in zip(s, s[1:]):
         assert a["slice_end"] == b["slice_start"]
     assert dt.datetime(2024, 2, 29) in [r["slice_start"] for r in s]
+
+
+def test_filters_on_parsed_alerts_do_not_parse_the_text_again(spark):
+    raw = spark.range(1).selectExpr("cast(id as string) as _raw", "timestamp'2024-01-01' as _time")
+    plan = al.stored_alerts(al.parse_alert_exports(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson") == 1
