@@ -48,13 +48,14 @@ class ToxicityModel:
         if min(labels.sum(), (1 - labels).sum()) < 4:
             return
         fold = np.random.default_rng(seed).permutation(len(labels)) % FOLDS
-        parts = [(texts.filter(pa.array(fold == f)), labels[fold == f]) for f in range(FOLDS)]
-        counts = [_word_counts(*part) for part in parts]
+        part = lambda f: (texts.filter(pa.array(fold == f)), labels[fold == f])  # copied one at a time
+        counts = [_word_counts(*part(f)) for f in range(FOLDS)]
         total = np.sum(counts, axis=0)
         windows = []
-        for (texts, labels), own in zip(parts, counts):
+        for f, own in enumerate(counts):
             self._weigh(total - own)
-            windows += [self._training_windows(texts[part], labels[part]) for part in w.byte_slices(texts)]
+            some, known = part(f)
+            windows += [self._training_windows(some[at], known[at]) for at in w.byte_slices(some)]
         self._weigh(total)
         x, there, y = (np.concatenate(c) for c in zip(*windows))
         self.parameters = recurrent.trained(x, there, y, HIDDEN, seed=seed)
@@ -190,9 +191,13 @@ def fit_toxicity(
     held = texts.select("_id", F.octet_length("text").alias("size")).join(known, "_id").agg(F.count("*"), F.sum("size")).first()
     share = min(1.0, rows / max(1, held[0]), size / max(1, held[1] or 0))
     known = known.where(F.pmod(F.xxhash64(F.lit("train"), "_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = texts.join(known, "_id").toArrow()
-    found = found.sort_by([("_id", "ascending"), ("text", "ascending")])
-    return ToxicityModel(found["text"].combine_chunks() if len(found) else pa.array([], pa.string()), found["_label"].to_numpy())
+    found = texts.join(known, "_id").sort("_id", "text").select("text", "_label").toArrow()
+    texts, labels = found["text"].combine_chunks() if len(found) else pa.array([], pa.string()), found["_label"].to_numpy()
+    del found  # else the texts are held twice while the model learns
+    model = ToxicityModel(texts, labels)
+    del texts
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
