@@ -185,3 +185,13 @@ def test_stratified_split_counts(spark):
     assert again == {r["name"]: r["split"] for r in sp.collect()}
     w = mdl.class_weights(spark.createDataFrame([("a", 0, "train")] * 80 + [("b", 1, "train")] * 20, "name string, label int, split string")).first()
     assert w["pos_weight"] == 4.0
+
+
+def test_fitted_bounds_are_computed_once(spark):
+    # Made-up features of two domains.
+    stats = spark.sql("select name, 'vt_stats.urls.reputation' feature, 2L n, 1D mean, 0.5D std from values ('a'), ('b') as t(name)")
+    numbers = spark.sql("select 'a' name, 'rank' feature, 3D value")
+    deltas = spark.sql("select 'a' name, 'age' feature, 3D delta_days")
+    tokens = spark.createDataFrame([("a", "tld", "com", "tld_com"), ("b", "tld", "org", "tld_org")], "name string, group string, value string, token string")
+    state = mdl.fit_features(mdl.FeatureInputs(stats, deltas, tokens, numbers))
+    assert all("Aggregate" not in state[k]._jdf.queryExecution().optimizedPlan().toString() for k in ("kept", "bounds"))
