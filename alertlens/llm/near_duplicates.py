@@ -65,29 +65,8 @@ def near_duplicates(
     if their texts agree, and may miss links to each other if not; rows without an id
     are left out, as nothing could name them. Other columns aren't read. An empty table gives an empty result.
     """
-    rows, bands = bands_for(threshold, recall)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-
-    signed = materialize(
-        texts.mapInArrow(lambda batches: (_signatures(b, n, rows, bands) for b in batches), "doc_id long, a long, b long, keys array<long>"),
-        "signatures",
-    )
-    classes = materialize(
-        signed.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")),
-        "copies",
-    )
-    tasks = materialize(_comparisons(classes), "comparisons")
-    # The ids grow with the corpus: never broadcast them, however few they are now.
-    met = tasks.select("doc_id").distinct().hint("merge")
-    sets = met.join(texts, "doc_id").mapInArrow(
-        lambda batches: (_ngram_sets(b, n) for b in batches), "doc_id long, ngrams binary"
-    ).groupBy("doc_id").agg(F.first("ngrams").alias("ngrams"))
-    found = materialize(
-        tasks.join(sets, "doc_id")
-        .groupBy("unit", "left", "right")
-        .applyInArrow(lambda table: _verified(table, threshold), "doc_id long, other long, least long, links long"),
-        "links",
-    )
+    signed, classes, tasks, sets = _meetings(docs, n, threshold, recall, id_col, text_col)
+    found = materialize(_links(tasks.join(sets, "doc_id"), threshold), "links")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("linked"), F.min("least").alias("least"))
     groups = connected_groups(found.select("doc_id", "other"))
     named = (
@@ -104,26 +83,63 @@ def near_duplicates(
     return signed.select("doc_id", "a", "b").join(named, ["a", "b"]).select("doc_id", "group_id", "links", "copies", "near_first")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def without_near_duplicates(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.995, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Drop documents of which a near copy stays; no two documents that stay are near copies.
 
-    Of each group, the first document and those that link to it are settled. What
-    is left of the group may fall apart into smaller ones, which are treated alike.
-    Rows without an id stay. Rows that repeat an id stay or go together. All columns
-    are kept.
+    A document without a smaller near copy stays, and those that it is the smallest
+    near copy of go. This may leave others without a smaller one, so what is still open
+    is compared again. Rows without an id stay. Rows that repeat an id stay or go
+    together. All columns are kept.
     """
-    left, dropped = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), []
+    signed, classes, tasks, sets = _meetings(docs, n, threshold, recall, id_col, text_col)
+    compared, gone = tasks.join(materialize(sets, "ngrams"), "doc_id"), []
     while True:
-        found = materialize(near_duplicates(left, **options), "near-copies")
-        dropped.append(found.where("near_first and doc_id != group_id").select("doc_id"))
-        open_ids = found.where("not near_first").select("doc_id").distinct()
-        if open_ids.isEmpty():
+        least = materialize(_links(compared, threshold), "links").groupBy("doc_id").agg(F.min("least").alias("least"))
+        stay = least.where("doc_id < least").select(F.col("doc_id").alias("least"), F.lit(True).alias("stays"))
+        later = materialize(least.where("doc_id > least").join(stay.hint("merge"), "least", "left").select("doc_id", "stays"), "near-copies")
+        gone.append(later.where("stays").select("doc_id"))
+        still_open = later.where("stays is null")
+        if still_open.isEmpty():
             break
-        left = materialize(left.join(open_ids, "doc_id", "left_semi"), "open-documents")
-    others = reduce(DataFrame.union, dropped).select(F.col("doc_id").alias("_id")).distinct()
+        task = ["unit", "left", "right"]
+        again = compared.select("doc_id", *task).join(still_open.hint("merge"), "doc_id", "left_semi").select(task).distinct()
+        left = compared.join(gone[-1].hint("merge"), "doc_id", "left_anti")
+        compared = materialize(left.join(again.hint("merge"), task, "left_semi"), "open-comparisons")
+    first = classes.select("a", "b", "first_id").join(reduce(DataFrame.union, gone).select(F.col("doc_id").alias("first_id"), F.lit(True).alias("goes")), "first_id", "left")
+    others = signed.select("doc_id", "a", "b").join(first, ["a", "b"]).where("goes or doc_id != first_id").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(others, docs[id_col] == others["_id"], "left_anti")
 
 
+def _meetings(docs: DataFrame, n: int, threshold: float, recall: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Signatures of all documents, classes of copies, where classes meet, and the n-grams of those that do."""
+    rows, bands = bands_for(threshold, recall)
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    signed = materialize(
+        texts.mapInArrow(lambda batches: (_signatures(b, n, rows, bands) for b in batches), "doc_id long, a long, b long, keys array<long>"),
+        "signatures",
+    )
+    classes = materialize(
+        signed.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")),
+        "copies",
+    )
+    tasks = materialize(_comparisons(classes), "comparisons")
+    # The ids grow with the corpus: never broadcast them, however few they are now.
+    met = tasks.select("doc_id").distinct().hint("merge")
+    sets = met.join(texts, "doc_id").mapInArrow(
+        lambda batches: (_ngram_sets(b, n) for b in batches), "doc_id long, ngrams binary"
+    ).groupBy("doc_id").agg(F.first("ngrams").alias("ngrams"))
+    return signed, classes, tasks, sets
+
+
+def _links(compared: DataFrame, threshold: float) -> DataFrame:
+    """What each task finds about its linked documents."""
+    return compared.groupBy("unit", "left", "right").applyInArrow(
+        lambda table: _verified(table, threshold), "doc_id long, other long, least long, links long"
+    )
+
+
 def _ngrams(texts: pa.ChunkedArray | pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams, and the index of each text's first, with the total at the end."""
     words = w.split_words(texts)

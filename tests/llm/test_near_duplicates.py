@@ -59,6 +59,16 @@ def test_only_documents_with_a_near_copy_that_stays_are_dropped(spark):
     assert all((i in kept) != bool(near[i] & kept) for i in sets)
 
 
+def test_dropping_near_copies_takes_few_intermediate_tables(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(nd, "materialize", lambda df, label: written.append(label) or df.localCheckpoint())
+    words = [f"w{i}" for i in range(164)]
+    order = [0, 5, 2, 6, 1, 7, 3, 8, 4]  # a chain of similar texts, each second one smaller than both its neighbours
+    rows = [(i, " ".join(words[8 * at : 8 * at + 100])) for at, i in enumerate(order)]
+    kept = {r.doc_id for r in nd.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.9999).collect()}
+    assert kept == {0, 1, 2, 3, 4} and len(written) == 6
+
+
 def test_empty_table_and_odd_rows(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
