@@ -80,3 +80,9 @@ def test_filters_on_parsed_alerts_do_not_parse_the_text_again(spark):
     raw = spark.range(1).selectExpr("cast(id as string) as _raw", "timestamp'2024-01-01' as _time")
     plan = al.stored_alerts(al.parse_alert_exports(raw))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().replace("_", "").count("parsejson") == 1
+
+
+def test_fields_of_an_alert_are_found_in_one_pass(spark):
+    raw = spark.range(1).selectExpr("cast(id as string) as _raw", "timestamp'2024-01-01' as _time")
+    plan = al.parse_alert_exports(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("variantget(v#") == 1
